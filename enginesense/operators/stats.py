@@ -109,6 +109,19 @@ def _pair_name(i: int, j: int) -> str:
     return f"_p{i}_{j}"
 
 
+def pearson(a: str, b: str):
+    """Pearson r over rows where both columns are non-NULL, as an aggregate.
+
+    Built from population covariance and the two variances over the same
+    rows; ``try_divide`` makes a constant column give NULL instead of a
+    division error.
+    """
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    vx = F.var_pop(F.when(y.isNotNull(), x))
+    vy = F.var_pop(F.when(x.isNotNull(), y))
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(vx * vy))
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r of every ordered pair, over rows where both are non-NULL.
 
@@ -116,7 +129,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     The diagonal is 1 for a column with two or more distinct values.
     """
     pairs = list(combinations(range(len(cols)), 2))
-    aggs = [F.corr(cols[i], cols[j]).alias(_pair_name(i, j)) for i, j in pairs]
+    aggs = [pearson(cols[i], cols[j]).alias(_pair_name(i, j)) for i, j in pairs]
     aggs += [F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)]
     aggs += [F.var_pop(c).alias(f"_v{i}") for i, c in enumerate(cols)]
     row = df.agg(*aggs).first()
