@@ -147,11 +147,16 @@ def _best_stump(w1: np.ndarray, w: np.ndarray, thresholds: list[list[float]]):
 
 def fit_stump_ensembles(df: DataFrame, cols: list[str], label: str, members: list[Column],
                         rates: list[float], rounds: int, max_bins: int = 256,
-                        materialize_every: int = 10) -> list[list[Stump]]:
+                        checkpoint_every: int = 10) -> list[list[Stump]]:
     """Train one boosted-stump model per (membership, rate) pair in shared passes.
 
-    ``members[m]`` selects the rows model ``m`` trains on. Returns the stumps
-    of every model, in round order.
+    ``members[m]`` selects the rows model ``m`` trains on. Each row carries
+    one normalized log-weight per model. A round aggregates weighted class
+    totals per (feature, bin) for every model at once; the new stumps then
+    update the log-weights by one small projection that is cached and feeds
+    the next round's aggregate, and every ``checkpoint_every`` rounds the
+    table is checkpointed so the lineage stays short. Returns the stumps of
+    every model, in round order.
     """
     checkpoint_dir(df.sparkSession)
     n_models = len(members)
@@ -163,44 +168,42 @@ def fit_stump_ensembles(df: DataFrame, cols: list[str], label: str, members: lis
                      *[m.alias(f"_m{i}") for i, m in enumerate(members)])
     binned = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=raw_bins,
                         handleInvalid="keep").transform(base)
-    table = binned.select("_y", *[F.col(r).cast("int").alias(_bin_col(i)) for i, r in enumerate(raw_bins)],
-                          *[f"_m{i}" for i in range(n_models)],
-                          *[F.lit(0.0).alias(f"_lw{i}") for i in range(n_models)]).checkpoint(eager=True)
+    # Log-weights start at 0 for members; non-members carry -inf (weight 0).
+    table = binned.select(
+        "_y", *[F.col(r).cast("int").alias(_bin_col(i)) for i, r in enumerate(raw_bins)],
+        *[F.when(F.col(f"_m{i}"), F.lit(0.0)).otherwise(F.lit(-math.inf)).alias(f"_lw{i}")
+          for i in range(n_models)]).checkpoint(eager=True)
     stumps: list[list[Stump]] = [[] for _ in range(n_models)]
-    pending: list[list[Stump]] = [[] for _ in range(n_models)]
-    offset = [0.0] * n_models
-    sizes = [None] * n_models
+    sizes: list[float | None] = [None] * n_models
     active = set(range(n_models))
     n_feat = len(cols)
     width = max(len(t) for t in thresholds) + 1 if thresholds else 1
-    y = F.col("_y")
+    cached = None
     for rnd in range(rounds):
         if not active:
             break
-        weights = {}
-        for m in active:
-            lw = f"_lw{m} + {_miss_sum_sql(pending[m], '_y')}"
-            weights[m] = F.expr(f"CASE WHEN _m{m} THEN exp({lw} - {sql_double(offset[m])}) "
-                                f"ELSE 0.0D END")
         order = sorted(active)
-        weighted = table.select(y, *[_bin_col(i) for i in range(n_feat)],
-                                *[weights[m].alias(f"_w{m}") for m in order])
-        stacked = weighted.unpivot(["_y", *[f"_w{m}" for m in order]],
-                                   [_bin_col(i) for i in range(n_feat)], "_feature", "_bin")
-        feature_index = F.create_map(*[x for i in range(n_feat)
-                                       for x in (F.lit(_bin_col(i)), F.lit(i))])
-        sums = (stacked.groupBy(feature_index[F.col("_feature")].alias("_f"), "_bin")
-                .agg(*[x for m in order for x in (
-                    F.sum(F.col(f"_w{m}") * F.col("_y")).alias(f"one{m}"),
-                    F.sum(F.col(f"_w{m}")).alias(f"all{m}"))])
+        # One row per (row, feature): stack keeps the plan small and the
+        # expression text fixed from round to round.
+        stack = f"stack({n_feat}, " + ", ".join(f"{i}, {_bin_col(i)}" for i in range(n_feat)) + \
+            ") AS (_f, _bin)"
+        weighted = table.selectExpr("_y", stack, *[f"exp(_lw{m}) AS _w{m}" for m in order])
+        sums = (weighted.groupBy("_f", "_bin")
+                .agg(*[F.expr(e) for m in order for e in (f"sum(_w{m} * _y) AS one{m}",
+                                                           f"sum(_w{m}) AS all{m}")])
                 .collect())
+        if cached is not None:
+            cached.unpersist()
+            cached = None
         grids = {m: (np.zeros((n_feat, width)), np.zeros((n_feat, width))) for m in order}
         for r in sums:
-            if r["_bin"] is None:
+            f_idx, b_idx = r[0], r[1]
+            if b_idx is None:
                 continue
-            for m in order:
-                grids[m][0][r["_f"], r["_bin"]] = r[f"one{m}"] or 0.0
-                grids[m][1][r["_f"], r["_bin"]] = r[f"all{m}"] or 0.0
+            for k, m in enumerate(order):
+                grids[m][0][f_idx, b_idx] = r[2 + 2 * k] or 0.0
+                grids[m][1][f_idx, b_idx] = r[3 + 2 * k] or 0.0
+        updates = {}
         for m in order:
             w1, w = grids[m]
             total = w[0].sum()
@@ -212,8 +215,7 @@ def fit_stump_ensembles(df: DataFrame, cols: list[str], label: str, members: lis
             f, j, left, right, err = _best_stump(w1, w, thresholds)
             thr = thresholds[f][j - 1] if j > 0 else -math.inf
             if err <= 0:
-                stump = Stump(f, thr, left, right, 1.0, j)
-                stumps[m].append(stump)
+                stumps[m].append(Stump(f, thr, left, right, 1.0, j))
                 active.discard(m)
                 continue
             if err >= 0.5:
@@ -222,18 +224,21 @@ def fit_stump_ensembles(df: DataFrame, cols: list[str], label: str, members: lis
             alpha = rates[m] * math.log((1 - err) / err)
             stump = Stump(f, thr, left, right, alpha, j)
             stumps[m].append(stump)
-            pending[m].append(stump)
-            grown = total * ((1 - err) + err * math.exp(alpha))
-            offset[m] += math.log(grown / sizes[m])
-        if (rnd + 1) % materialize_every == 0 and active and rnd + 1 < rounds:
-            updates = {}
-            for m in range(n_models):
-                if not pending[m]:
-                    continue
-                updates[f"_lw{m}"] = F.expr(f"_lw{m} + {_miss_sum_sql(pending[m], '_y')}")
-                pending[m] = []
-            if updates:
-                table = table.withColumns(updates).checkpoint(eager=True)
+            # Renormalize so the members' weights keep summing to their count.
+            shift = math.log(total * ((1 - err) + err * math.exp(alpha)) / sizes[m])
+            updates[f"_lw{m}"] = F.expr(
+                f"_lw{m} + {_miss_sum_sql([stump], '_y')} - {sql_double(shift)}")
+        if not active or rnd + 1 >= rounds:
+            break
+        if updates:
+            table = table.withColumns(updates)
+            if (rnd + 1) % checkpoint_every == 0:
+                table = table.checkpoint(eager=True)
+            else:
+                table = table.persist()
+                cached = table
+    if cached is not None:
+        cached.unpersist()
     return stumps
 
 
@@ -304,30 +309,22 @@ class BoostedStumpsModel(Model, ClassifierParams, DefaultParamsReadable, Default
         return with_prediction(df, score_expression(self.stumps(), self.getFeatureCols()), 0.0, self)
 
 
-def tune_boosted_stumps(df: DataFrame, cols: list[str], label: str, fold_col: str,
-                        rounds_grid: list[int], rate_grid: list[float], max_bins: int = 256):
-    """Cross-validated F1 of class 1 for every (rounds, rate) point.
+def cv_f1(df: DataFrame, cols: list[str], label: str, fold_col: str, folds: list,
+          fold_stumps: dict, rounds_grid: list[int], rate_grid: list[float]) -> list[dict]:
+    """Held-out F1 of class 1 for every (rounds, rate) point, from stumps
+    trained without each fold; ``fold_stumps[(fold, rate)]`` holds them.
 
-    All folds × rates train together; the rounds values are prefixes of the
-    longest run, so each (fold, rate) pair is fitted once. Returns a list of
-    dicts with rounds, rate, fold F1 values, mean and population std, in grid
-    order (rounds major).
+    One aggregate scores all points: each row is scored only by the models
+    that did not see it, and the rounds values are prefixes of one run.
     """
-    folds = sorted(r[fold_col] for r in df.select(fold_col).distinct().collect())
-    pairs = [(k, rate) for k in folds for rate in rate_grid]
-    members = [F.col(fold_col) != F.lit(k) for k, _ in pairs]
-    stumps = fit_stump_ensembles(df, cols, label, members, [r for _, r in pairs],
-                                 max(rounds_grid), max_bins)
     y = F.col(label)
     aggs = []
     for ri, rate in enumerate(rate_grid):
         for p in rounds_grid:
-            expr = None
-            for k in folds:
-                s = score_expression(stumps[pairs.index((k, rate))][:p], cols)
-                expr = F.when(F.col(fold_col) == F.lit(k), s) if expr is None else \
-                    expr.when(F.col(fold_col) == F.lit(k), s)
-            pred = (expr > 0).cast("int")
+            branches = " ".join(
+                f"WHEN {_quote(fold_col)} = {int(k)} THEN {score_sql(fold_stumps[(k, rate)][:p], cols)}"
+                for k in folds)
+            pred = (F.expr(f"CASE {branches} END") > 0).cast("int")
             tag = f"{ri}_{p}"
             aggs += [F.count_if((y == 1) & (pred == 1)).alias(f"tp{tag}"),
                      F.count_if((y == 0) & (pred == 1)).alias(f"fp{tag}"),
@@ -345,3 +342,31 @@ def tune_boosted_stumps(df: DataFrame, cols: list[str], label: str, fold_col: st
             results.append({"rounds": p, "rate": rate, "fold_f1": f1s,
                             "mean_f1": float(np.mean(f1s)), "std_f1": float(np.std(f1s))})
     return results
+
+
+def tune_boosted_stumps(df: DataFrame, cols: list[str], label: str, fold_col: str,
+                        rounds_grid: list[int], rate_grid: list[float], max_bins: int = 256,
+                        refit: bool = True):
+    """Grid search of boosted stumps by cross-validated F1 of class 1.
+
+    Every fold × rate model and, with ``refit``, one model per rate on all
+    rows train in the same passes for max(rounds_grid) rounds; the rounds
+    values are prefixes. Returns (results in grid order with rounds major,
+    index of the best point (ties: first), the refitted best stumps or None).
+    """
+    folds = sorted(r[fold_col] for r in df.select(fold_col).distinct().collect())
+    pairs = [(k, rate) for k in folds for rate in rate_grid]
+    members = [F.col(fold_col) != F.lit(k) for k, _ in pairs]
+    rates = [r for _, r in pairs]
+    if refit:
+        members += [F.lit(True) for _ in rate_grid]
+        rates += list(rate_grid)
+    trained = fit_stump_ensembles(df, cols, label, members, rates, max(rounds_grid), max_bins)
+    fold_stumps = {pair: trained[i] for i, pair in enumerate(pairs)}
+    results = cv_f1(df, cols, label, fold_col, folds, fold_stumps, rounds_grid, rate_grid)
+    best = max(range(len(results)), key=lambda i: (round(results[i]["mean_f1"], 12), -i))
+    refitted = None
+    if refit:
+        full = trained[len(pairs) + rate_grid.index(results[best]["rate"])]
+        refitted = full[:results[best]["rounds"]]
+    return results, best, refitted
