@@ -100,3 +100,60 @@ def adaboost_predictions(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         h.release()
     return predictions(model, h.test())
+
+
+def family_predictions(spark: SparkSession, folder: str, family: str, **params) -> DataFrame:
+    """Test-row predictions of one classifier family with its defaults."""
+    from enginesense.operators.models.catalog import estimator
+    h = prepare_holdout(spark, folder)
+    try:
+        n = h.train.count()
+        model = estimator(family, FEATURES, LABEL, n=n, **params).fit(h.train)
+    finally:
+        h.release()
+    return predictions(model, h.test())
+
+
+def lda_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear discriminant analysis on the prepared readings."""
+    return family_predictions(spark, folder, "lda")
+
+
+def ridge_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge classifier (alpha 1) on ±1 targets."""
+    return family_predictions(spark, folder, "ridge_classifier")
+
+
+def logistic_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """L2 logistic regression with C = 1."""
+    return family_predictions(spark, folder, "logistic_regression")
+
+
+def linear_svm_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Squared-hinge linear SVM with C = 1."""
+    return family_predictions(spark, folder, "linear_svm")
+
+
+def decision_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """A single Gini tree of depth at most 30."""
+    return family_predictions(spark, folder, "decision_tree")
+
+
+def random_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """100 bagged Gini trees with two candidate features per split."""
+    return family_predictions(spark, folder, "random_forest")
+
+
+def gradient_boosting_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """100 gradient-boosted trees on log loss at rate 0.1."""
+    return family_predictions(spark, folder, "gradient_boosting")
+
+
+def kernel_svm_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hinge-loss SVM with C = 1 on an approximate RBF kernel."""
+    return family_predictions(spark, folder, "kernel_svm")
+
+
+def calibrated_svm_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """RBF SVM with probabilities calibrated by sigmoids over five folds."""
+    return family_predictions(spark, folder, "calibrated_svm")

@@ -381,3 +381,53 @@ def approx_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_report(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct counts of the seven columns and vehicle_id."""
     return stats.approx_distinct_counts(_readings(spark, folder), COLUMNS + [VEHICLE], rsd=0.01)
+
+
+def profile_table(df: DataFrame, cols: list[str], boxcox_col: str | None = "Engine_rpm") -> DataFrame:
+    """One long (column, statistic, value) table of the readings profile.
+
+    Statistics per column: rows, non_null, mean, std, variance, min, q25,
+    median, q75, max, skewness, kurtosis, mode_1.. (all tied modes in
+    ascending order), corr_<other> for every other column and, for
+    ``boxcox_col``, boxcox_lambda. Undefined values are NULL.
+    """
+    from enginesense.operators.prep import BoxCox
+
+    spark = df.sparkSession
+    info = {r["column"]: r for r in stats.column_info(df, cols).collect()}
+    m = {r["column"]: r for r in stats.moments(df, cols).collect()}
+    q = stats.exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    modes: dict[str, list[float]] = {}
+    for r in stats.modes(df, cols).collect():
+        modes.setdefault(r["column"], []).append(r["value"])
+    corr = {(r["col_a"], r["col_b"]): r["r"] for r in stats.correlation_matrix(df, cols).collect()}
+    rows = []
+    for c in cols:
+        mc = m[c]
+        rows += [(c, "rows", float(info[c]["rows"])), (c, "non_null", float(info[c]["non_null"])),
+                 (c, "mean", mc["mean"]), (c, "std", mc["std"]), (c, "variance", mc["variance"]),
+                 (c, "min", mc["min"]), (c, "q25", q[c][0]), (c, "median", q[c][1]),
+                 (c, "q75", q[c][2]), (c, "max", mc["max"]), (c, "skewness", mc["skewness"]),
+                 (c, "kurtosis", mc["kurtosis"])]
+        rows += [(c, f"mode_{i + 1}", v) for i, v in enumerate(sorted(modes.get(c, [])))]
+        rows += [(c, f"corr_{o}", corr[(c, o)]) for o in cols if o != c]
+    if boxcox_col in cols:
+        try:
+            lam = BoxCox(inputCol=boxcox_col, outputCol="_bc").fit(df).getLambda()
+        except ValueError:
+            lam = None
+        rows.append((boxcox_col, "boxcox_lambda", lam))
+    return spark.createDataFrame(rows, "column string, statistic string, value double")
+
+
+def profile_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Profile the readings as one long table and write it."""
+    from enginesense.session import work_dir
+    df = _cached(spark, folder)
+    try:
+        table = profile_table(df, COLUMNS)
+    finally:
+        df.unpersist()
+    output = output or work_dir(spark, "readings-profile")
+    table.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
