@@ -157,3 +157,13 @@ def kernel_svm_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def calibrated_svm_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """RBF SVM with probabilities calibrated by sigmoids over five folds."""
     return family_predictions(spark, folder, "calibrated_svm")
+
+
+def knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Majority vote of the five nearest training readings, exact search."""
+    return family_predictions(spark, folder, "knn")
+
+
+def approx_knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote of five approximate nearest training readings."""
+    return family_predictions(spark, folder, "approx_knn")

@@ -377,3 +377,23 @@ SELECT reading_id, Engine_Condition,
             ELSE 'Not breakdown' END AS condition_text
 FROM readings
 """
+
+
+def ingest_readings_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the raw labelled readings with an explicit schema, validate them,
+    drop re-delivered copies and write the canonical readings table."""
+    from enginesense.session import work_dir
+    from enginesense.sources.readings import ingest_readings, table_path
+    target = target or f"{work_dir(spark, 'readings')}/canonical"
+    return ingest_readings(spark, table_path(folder, "engine_readings"), target)
+
+
+CANONICAL_READINGS_SQL = "WITH " + READINGS_CTE + """
+SELECT reading_id, vehicle_id, recorded_at, Engine_rpm, Lub_oil_pressure, Fuel_pressure,
+       Coolant_pressure, lub_oil_temp, Coolant_temp, Engine_Condition FROM readings
+"""
+
+RENAME_COLUMNS_SQL = """
+SELECT reading_id, vehicle_id, recorded_at, Engine_rpm, Lub_oil_pressure, Fuel_pressure,
+       Coolant_pressure, lub_oil_temp, Coolant_temp, Engine_Condition FROM engine_readings
+"""
