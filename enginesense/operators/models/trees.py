@@ -1,0 +1,245 @@
+"""Extremely randomized trees (Geurts, Ernst and Wehenkel, 2006).
+
+Every tree sees all training rows. At a node, ``max_features`` features that
+vary inside the node are drawn at random, each gets one threshold drawn
+uniformly between the node's minimum and maximum of that feature, and the
+candidate with the lowest weighted Gini impurity splits the node (values at
+or below the threshold go left). Trees grow until nodes are pure, hold one
+row, or cannot be split.
+
+Growth is distributed level by level for all trees at once over a state
+table of (row, tree, node). Per level, one grouped aggregate gives each
+node's size, class count and per-feature range; the random draws are seeded
+hashes of (seed, tree, node, feature), so they are column expressions and no
+node table passes through the driver; a second aggregate scores the
+candidates; a join moves rows to their child nodes. Nodes with at most
+``local_rows`` training rows finish inside a task: each such (tree, node)
+group, bounded in size, grows its subtree with NumPy.
+
+Test rows travel through the same splits without influencing them, and
+collect the training class share of the leaf they reach in each tree; the
+score is the mean over trees. The forest is defined by the training rows and
+the seed, so scoring new rows regrows the same trees.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from enginesense.operators.models import catalog
+from enginesense.operators.models.base import ClassifierParams
+
+_MAX53 = float(2 ** 53)
+
+
+def _unit(*parts) -> F.Column:
+    """A pseudo-random number in [0, 1) from a seeded hash of the parts."""
+    return (F.xxhash64(*parts).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_MAX53))
+
+
+def _local_grower(cols: list[str], max_features: int, seed: int):
+    """The in-task subtree grower, built as a closure so executors receive
+    its code by value and need nothing but NumPy and pandas."""
+
+    def grow(pdf):
+        """Grow one node's subtree; return (key, tree, p1) for its test rows."""
+        import numpy as np
+        import pandas as pd
+
+        tree, node = int(pdf["_tree"].iloc[0]), int(pdf["_node"].iloc[0])
+        rng = np.random.default_rng([seed, tree, node & 0x7FFFFFFFFFFFFFFF])
+        is_test = pdf["_is_test"].to_numpy()
+        x = pdf[cols].to_numpy(dtype=float)
+        y = pdf["_y"].to_numpy(dtype=float)
+        train_idx = np.flatnonzero(~is_test)
+        test_idx = np.flatnonzero(is_test)
+        out_keys, out_p = [], []
+        stack = [(train_idx, test_idx)]
+        while stack:
+            tr, te = stack.pop()
+            if len(te) == 0:
+                continue
+            n = len(tr)
+            ones = y[tr].sum()
+            leaf = n < 2 or ones == 0 or ones == n
+            if not leaf:
+                xs = x[tr]
+                lo, hi = xs.min(axis=0), xs.max(axis=0)
+                varying = np.flatnonzero(hi > lo)
+                if len(varying) == 0:
+                    leaf = True
+            if leaf:
+                out_keys.append(pdf["_key"].to_numpy()[te])
+                out_p.append(np.full(len(te), ones / n))
+                continue
+            chosen = rng.permutation(varying)[:max_features]
+            best = None
+            for f in chosen:
+                t = lo[f] + rng.random() * (hi[f] - lo[f])
+                left = xs[:, f] <= t
+                nl = left.sum()
+                nr = n - nl
+                if nl == 0 or nr == 0:
+                    continue
+                l1 = y[tr][left].sum()
+                r1 = ones - l1
+                g = (nl - (l1 ** 2 + (nl - l1) ** 2) / nl) + (nr - (r1 ** 2 + (nr - r1) ** 2) / nr)
+                if best is None or g < best[0]:
+                    best = (g, f, t, left)
+            if best is None:
+                out_keys.append(pdf["_key"].to_numpy()[te])
+                out_p.append(np.full(len(te), ones / n))
+                continue
+            _, f, t, left = best
+            test_left = x[te, f] <= t
+            stack.append((tr[left], te[test_left]))
+            stack.append((tr[~left], te[~test_left]))
+        if not out_keys:
+            return pd.DataFrame({"_key": pd.Series([], dtype="int64"), "_tree": pd.Series([], dtype="int32"),
+                                 "_p": pd.Series([], dtype="float64")})
+        keys = np.concatenate(out_keys)
+        return pd.DataFrame({"_key": keys.astype("int64"), "_tree": np.full(len(keys), tree, dtype="int32"),
+                             "_p": np.concatenate(out_p)})
+
+    return grow
+
+
+def extra_trees_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, key: str,
+                       n_trees: int = 100, max_features: int = 2, seed: int = 42,
+                       local_rows: int = 2048, max_levels: int = 60) -> DataFrame:
+    """(key, score, prediction) of the test rows from an extra-trees forest."""
+    d = len(cols)
+    rows = (train.select(F.col(key).alias("_key"), *[F.col(c).cast("double").alias(c) for c in cols],
+                         F.col(label).cast("double").alias("_y"), F.lit(False).alias("_is_test"))
+            .unionByName(test.select(F.col(key).alias("_key"),
+                                     *[F.col(c).cast("double").alias(c) for c in cols],
+                                     F.lit(None).cast("double").alias("_y"),
+                                     F.lit(True).alias("_is_test"))))
+    state = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_tree")) \
+        .withColumn("_node", F.lit(1).cast("long")).checkpoint(eager=True)
+    finished = []
+    local_parts = []
+    for level in range(max_levels + 1):
+        trained = state.where(~F.col("_is_test"))
+        stats = trained.groupBy("_tree", "_node").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_ones"),
+            *[x for c in cols for x in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))])
+        varying = F.array(*[F.when(F.col(f"_hi_{c}") > F.col(f"_lo_{c}"),
+                                   F.struct(_unit(F.lit(seed), "_tree", "_node", F.lit(j)).alias("p"),
+                                            F.lit(j).alias("f")))
+                            for j, c in enumerate(cols)])
+        picks = F.slice(F.array_sort(F.filter(varying, lambda v: v.isNotNull())), 1, max_features)
+        pure = (F.col("_n") < 2) | (F.col("_ones") == 0) | (F.col("_ones") == F.col("_n"))
+        nodes = stats.withColumn("_picks", picks).withColumn(
+            "_kind", F.when(pure | (F.size("_picks") == 0), F.lit("leaf"))
+            .when((F.col("_n") <= local_rows) | F.lit(level >= max_levels), F.lit("local"))
+            .otherwise(F.lit("split"))).persist()
+        # Leaves: every test row in them gets the node's class-1 share.
+        leaves = nodes.where(F.col("_kind") == "leaf").select("_tree", "_node",
+                                                             (F.col("_ones") / F.col("_n")).alias("_p"))
+        finished.append(state.where(F.col("_is_test")).join(leaves, ["_tree", "_node"])
+                        .select("_key", "_tree", "_p").checkpoint(eager=True))
+        local_nodes = nodes.where(F.col("_kind") == "local").select("_tree", "_node")
+        local_parts.append(state.join(local_nodes, ["_tree", "_node"]).checkpoint(eager=True))
+        # Candidates: a threshold per picked feature, uniform in the node's range.
+        cand = nodes.where(F.col("_kind") == "split")
+        for i in range(max_features):
+            f = F.col("_picks")[i]["f"]
+            lo = F.element_at(F.array(*[F.col(f"_lo_{c}") for c in cols]), f + 1)
+            hi = F.element_at(F.array(*[F.col(f"_hi_{c}") for c in cols]), f + 1)
+            u = _unit(F.lit(seed), "_tree", "_node", f, F.lit("threshold"))
+            cand = cand.withColumn(f"_f{i}", f).withColumn(f"_t{i}", lo + u * (hi - lo))
+        cand = cand.select("_tree", "_node", "_n", "_ones",
+                           *[x for i in range(max_features) for x in (f"_f{i}", f"_t{i}")]).persist()
+        if cand.limit(1).count() == 0:
+            nodes.unpersist()
+            cand.unpersist()
+            break
+        joined = state.join(cand.select("_tree", "_node", *[x for i in range(max_features)
+                                                              for x in (f"_f{i}", f"_t{i}")]),
+                            ["_tree", "_node"])
+        values = F.array(*[F.col(c) for c in cols])
+        goes_left = [F.element_at(values, F.col(f"_f{i}") + 1) <= F.col(f"_t{i}") for i in range(max_features)]
+        train_row = ~F.col("_is_test")
+        split_stats = joined.groupBy("_tree", "_node").agg(
+            *[x for i in range(max_features) for x in (
+                F.count_if(train_row & goes_left[i] & F.col(f"_f{i}").isNotNull()).alias(f"_nl{i}"),
+                F.sum(F.when(train_row & goes_left[i], F.col("_y")).otherwise(0.0)).alias(f"_l1{i}"))])
+        scored = cand.join(split_stats, ["_tree", "_node"])
+        best = None
+        for i in range(max_features):
+            nl, l1 = F.col(f"_nl{i}").cast("double"), F.col(f"_l1{i}")
+            nr, r1 = F.col("_n") - nl, F.col("_ones") - l1
+            gini = (nl - F.try_divide(l1 * l1 + (nl - l1) * (nl - l1), nl)) + \
+                   (nr - F.try_divide(r1 * r1 + (nr - r1) * (nr - r1), nr))
+            valid = F.col(f"_f{i}").isNotNull() & (nl > 0) & (nr > 0)
+            entry = F.when(valid, F.struct(gini.alias("g"), F.lit(i).alias("i"),
+                                           F.col(f"_f{i}").alias("f"), F.col(f"_t{i}").alias("t")))
+            best = entry if best is None else F.when(
+                entry.isNotNull() & (best.isNull() | (entry["g"] < best["g"])), entry).otherwise(best)
+        splits = scored.select("_tree", "_node", best.alias("_best")).persist()
+        # A candidate set where no split separates rows makes the node a leaf.
+        stuck = splits.where(F.col("_best").isNull()).join(cand.select("_tree", "_node", "_n", "_ones"),
+                                                            ["_tree", "_node"]) \
+            .select("_tree", "_node", (F.col("_ones") / F.col("_n")).alias("_p"))
+        finished.append(state.where(F.col("_is_test")).join(stuck, ["_tree", "_node"])
+                        .select("_key", "_tree", "_p").checkpoint(eager=True))
+        moves = splits.where(F.col("_best").isNotNull()).select(
+            "_tree", "_node", F.col("_best.f").alias("_sf"), F.col("_best.t").alias("_st"))
+        value = F.element_at(values, F.col("_sf") + 1)
+        child = F.col("_node") * 2 + F.when(value <= F.col("_st"), 0).otherwise(1)
+        state_next = (state.join(moves, ["_tree", "_node"])
+                      .withColumn("_node", child.cast("long")).drop("_sf", "_st")
+                      .checkpoint(eager=True))
+        nodes.unpersist()
+        cand.unpersist()
+        splits.unpersist()
+        state = state_next
+    local = local_parts[0]
+    for part in local_parts[1:]:
+        local = local.unionByName(part)
+    grown = local.groupBy("_tree", "_node").applyInPandas(
+        _local_grower(cols, max_features, seed), schema="_key long, _tree int, _p double")
+    leaves = grown
+    for part in finished:
+        leaves = leaves.unionByName(part)
+    score = leaves.groupBy("_key").agg(F.avg("_p").alias("score"))
+    return score.select(F.col("_key").alias(key), "score",
+                        (F.col("score") > 0.5).cast("int").alias("prediction"))
+
+
+class ExtraTrees(Estimator, ClassifierParams):
+    """Extremely randomized forest; see the module notes."""
+
+    def __init__(self, cols: list[str], label: str, key: str, n_estimators: int = 100,
+                 max_features: int = 2, seed: int = 42, local_rows: int = 2048):
+        super().__init__()
+        self._set_defaults()
+        self._set(featureCols=cols, labelCol=label, seed=seed)
+        self.key, self.n_estimators, self.max_features, self.local_rows = \
+            key, n_estimators, max_features, local_rows
+
+    def _fit(self, df: DataFrame) -> "ExtraTreesModel":
+        return ExtraTreesModel(self, df)
+
+
+class ExtraTreesModel(Model):
+    def __init__(self, params: ExtraTrees, train: DataFrame):
+        super().__init__()
+        self.forest, self.train = params, train
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        p = self.forest
+        scores = extra_trees_scores(self.train, df, p.getFeatureCols(), p.getOrDefault(p.labelCol),
+                                    p.key, p.n_estimators, p.max_features, p.getOrDefault(p.seed),
+                                    p.local_rows)
+        return df.join(scores, p.key)
+
+
+def _extra_trees(cols, label, n_estimators=100, max_features=2, seed=42, key="reading_id", **_):
+    return ExtraTrees(cols, label, key, n_estimators, max_features, seed)
+
+
+catalog.register("extra_trees", _extra_trees)

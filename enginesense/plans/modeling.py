@@ -167,3 +167,8 @@ def knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def approx_knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Vote of five approximate nearest training readings."""
     return family_predictions(spark, folder, "approx_knn")
+
+
+def extra_trees_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """100 extremely randomized trees on all training rows."""
+    return family_predictions(spark, folder, "extra_trees")
