@@ -34,21 +34,32 @@ from enginesense.operators.models.base import ClassifierParams
 def _k_smallest_rows(train: DataFrame, cols: list[str], key: str, label: str, k: int) -> DataFrame:
     """Distinct training points with the k smallest (key, label) rows each.
 
+    Points that occur once take their single row. Repeated points go through
     k rounds of a grouped ``min`` (each combines map-side), so a point shared
-    by a huge number of rows never lands in one task as a whole group.
+    by a huge number of rows never lands in one task as a whole group; each
+    round is checkpointed so the plan does not grow.
     """
     rows = train.select(*[F.col(c).cast("double").alias(c) for c in cols],
                         F.col(key).alias("_id"), F.col(label).cast("int").alias("_label"))
-    picked = None
-    remaining = rows
-    for i in range(k):
-        best = remaining.groupBy(*cols).agg(F.min(F.struct("_id", "_label")).alias(f"_r{i}"))
-        picked = best if picked is None else picked.join(best, cols, "left")
-        if i + 1 < k:
-            remaining = remaining.join(best.select(*cols, F.col(f"_r{i}._id").alias("_cut")), cols) \
-                .where(F.col("_id") > F.col("_cut")).drop("_cut")
+    grouped = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"),
+                                      F.min(F.struct("_id", "_label")).alias("_r0")) \
+        .checkpoint(eager=True)
+    singles = grouped.where(F.col("_m") == 1).select(*cols, F.array("_r0").alias("_rows"))
+    repeated = grouped.where(F.col("_m") > 1)
+    if repeated.limit(1).count() == 0:
+        return singles
+    picked = repeated.select(*cols, "_r0")
+    remaining = rows.join(repeated.select(*cols), cols).checkpoint(eager=True)
+    cut = repeated.select(*cols, F.col("_r0._id").alias("_cut"))
+    for i in range(1, k):
+        remaining = remaining.join(cut, cols).where(F.col("_id") > F.col("_cut")).drop("_cut") \
+            .checkpoint(eager=True)
+        best = remaining.groupBy(*cols).agg(F.min(F.struct("_id", "_label")).alias(f"_r{i}")) \
+            .checkpoint(eager=True)
+        picked = picked.join(best, cols, "left")
+        cut = best.select(*cols, F.col(f"_r{i}._id").alias("_cut"))
     arrays = F.filter(F.array(*[F.col(f"_r{i}") for i in range(k)]), lambda r: r.isNotNull())
-    return picked.select(*cols, arrays.alias("_rows"))
+    return singles.unionByName(picked.select(*cols, arrays.alias("_rows")))
 
 
 def _cell_key(cols: list[str], side: float, offsets: list[Column] | None = None) -> Column:
@@ -74,6 +85,21 @@ def _probe_keys(cols: list[str], side: float) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(2 ** d - 1)), key_of)
 
 
+def _certified_radius(cols: list[str], side: float) -> Column:
+    """Distance from a query to the edge of the cells it probes: every point
+    strictly closer than this lies in a probed cell."""
+    out = None
+    for c in cols:
+        q = F.col(c)
+        cell = F.floor(q / F.lit(side))
+        up = q / F.lit(side) - cell >= 0.5
+        low_edge = F.when(up, cell).otherwise(cell - 1) * F.lit(side)
+        high_edge = F.when(up, cell + 2).otherwise(cell + 1) * F.lit(side)
+        d = F.least(q - low_edge, high_edge - q)
+        out = d if out is None else F.least(out, d)
+    return out
+
+
 def _distance(cols: list[str]) -> Column:
     total = F.lit(0.0)
     for c in cols:
@@ -110,6 +136,7 @@ def knn_vote(train: DataFrame, test: DataFrame, cols: list[str], key: str, label
             qcols = [F.col(f"_q_{c}").alias(c) for c in cols]
             probes = (pending.select("_qid", *[f"_q_{c}" for c in cols], *qcols)
                       .select("_qid", *[f"_q_{c}" for c in cols],
+                              _certified_radius(cols, side).alias("_radius"),
                               F.explode(_probe_keys(cols, side)).alias("_cell")))
             cells = points.select(*cols, "_rows", _cell_key(cols, side).alias("_cell"))
             sizes = cells.groupBy("_cell").agg(F.sum(F.size("_rows")).alias("_n"))
@@ -117,14 +144,18 @@ def knn_vote(train: DataFrame, test: DataFrame, cols: list[str], key: str, label
             ready = reach.where(F.col("_reach") >= k).select("_qid") if not final else \
                 pending.select("_qid")
             pairs = (probes.join(ready, "_qid").join(cells, "_cell")
-                     .select("_qid", _distance(cols).alias("_dist"), F.explode("_rows").alias("_r")))
+                     .select("_qid", "_radius", _distance(cols).alias("_dist"), "_rows"))
+            if exact and not final:
+                # Only points inside the certified radius can prove a result.
+                pairs = pairs.where(F.col("_dist") < F.col("_radius"))
+            pairs = pairs.select("_qid", "_dist", F.explode("_rows").alias("_r"))
             order = Window.partitionBy("_qid").orderBy("_dist", F.col("_r._id"))
             top = (pairs.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
                    .groupBy("_qid").agg(F.max("_dist").alias("_kth"),
                                         F.count(F.lit(1)).alias("_got"),
                                         F.sum(F.col("_r._label")).alias("_ones")))
             if exact and not final:
-                solved = top.where((F.col("_got") >= k) & (F.col("_kth") < F.lit(radius)))
+                solved = top.where(F.col("_got") >= k)
             else:
                 solved = top.where(F.col("_got") >= min(k, n_points))
             solved = solved.select("_qid", "_ones", "_got").persist()
