@@ -192,6 +192,7 @@ def fit_stump_ensembles(df: DataFrame, cols: list[str], label: str, members: lis
                 .agg(*[F.expr(e) for m in order for e in (f"sum(_w{m} * _y) AS one{m}",
                                                            f"sum(_w{m}) AS all{m}")])
                 .collect())
+        # The aggregate just materialized ``table``; its parent can go.
         if cached is not None:
             cached.unpersist()
             cached = None
@@ -231,14 +232,19 @@ def fit_stump_ensembles(df: DataFrame, cols: list[str], label: str, members: lis
         if not active or rnd + 1 >= rounds:
             break
         if updates:
+            parent = table if table.is_cached else None
             table = table.withColumns(updates)
             if (rnd + 1) % checkpoint_every == 0:
                 table = table.checkpoint(eager=True)
+                if parent is not None:
+                    parent.unpersist()
             else:
                 table = table.persist()
-                cached = table
+                cached = parent
     if cached is not None:
         cached.unpersist()
+    if table.is_cached:
+        table.unpersist()
     return stumps
 
 
