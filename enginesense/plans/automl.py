@@ -42,31 +42,43 @@ def _accuracy(scored: DataFrame) -> float:
 
 
 def cross_validate(train: DataFrame, families: list[str], folds: int, seed: int,
-                   params: dict | None = None) -> dict[str, list[float]]:
-    """Accuracy per fold of every family, preparation fitted inside folds."""
+                   params: dict | None = None, parallelism: int = 4) -> dict[str, list[float]]:
+    """Accuracy per fold of every family, preparation fitted inside folds.
+
+    The preparation is fitted once per fold; the (fold, family) fits then run
+    as concurrent Spark jobs from ``parallelism`` driver threads, as Spark
+    ML's own cross-validator does.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     params = params or {}
     fold = fold_rule(train, LABEL, KEY, folds, seed)
     data = train.withColumn("_cv", fold).persist()
-    scores: dict[str, list[float]] = {f: [] for f in families}
+    prepared: dict[int, tuple] = {}
     try:
         for k in range(folds):
             fit_rows = data.where(F.col("_cv") != k).drop("_cv").persist()
-            try:
-                prep = feature_preparation(FEATURES).fit(fit_rows)
-                prepared = prep.transform(fit_rows).persist()
-                held = prep.transform(data.where(F.col("_cv") == k).drop("_cv")).persist()
-                n = prepared.count()
-                for family in families:
-                    model = estimator(family, FEATURES, LABEL, n=n, seed=seed,
-                                      **params.get(family, {})).fit(prepared)
-                    scores[family].append(_accuracy(model.transform(held)))
-                prepared.unpersist()
-                held.unpersist()
-            finally:
-                fit_rows.unpersist()
+            prep = feature_preparation(FEATURES).fit(fit_rows)
+            fitted = prep.transform(fit_rows).persist()
+            held = prep.transform(data.where(F.col("_cv") == k).drop("_cv")).persist()
+            prepared[k] = (fit_rows, fitted, held, fitted.count())
+
+        def run(task):
+            k, family = task
+            _, fitted, held, n = prepared[k]
+            model = estimator(family, FEATURES, LABEL, n=n, seed=seed,
+                              **params.get(family, {})).fit(fitted)
+            return task, _accuracy(model.transform(held))
+
+        tasks = [(k, f) for k in range(folds) for f in families]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = dict(pool.map(run, tasks))
     finally:
+        for parts in prepared.values():
+            for df in parts[:3]:
+                df.unpersist()
         data.unpersist()
-    return scores
+    return {f: [results[(k, f)] for k in range(folds)] for f in families}
 
 
 # Tree families compared by the tree-family search, in preference order.
@@ -202,3 +214,94 @@ def stack_models(spark: SparkSession, folder: str, bases: list[str] | None = Non
 
 def _finite(x: float) -> bool:
     return x is not None and math.isfinite(x)
+
+
+# Candidates of the time-boxed ensemble search, cheapest first.
+ENSEMBLE_CANDIDATES = ["logistic_regression", "lda", "naive_bayes", "ridge_classifier", "adaboost",
+                       "linear_svm", "decision_tree", "knn", "random_forest", "gradient_boosting",
+                       "kernel_svm", "extra_trees"]
+_MARGIN_MODELS = {"ridge_classifier", "linear_svm", "kernel_svm"}
+
+
+def _ensemble_probability(family: str, score):
+    if family in _MARGIN_MODELS:
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+    return _probability(family, score)
+
+
+def weighted_ensemble(spark: SparkSession, folder: str, budget_s: float = 120.0,
+                      per_fit_s: float = 30.0, steps: int = 20) -> DataFrame:
+    """Time-boxed model search and a weighted ensemble by greedy selection.
+
+    Candidates are fitted on 80 % of the training rows while the total budget
+    lasts; a fit that runs past ``per_fit_s`` is cancelled through its Spark
+    job group and skipped. Members are then chosen greedily with replacement
+    (Caruana et al., 2004): each step adds the candidate that gives the best
+    validation accuracy of the averaged probability, rated for all candidates
+    in one aggregate. Returns the test rows with the ensemble's prediction
+    and score, and the member weights as name=weight pairs.
+    """
+    import threading
+    import time
+    import uuid
+
+    sc = spark.sparkContext
+    train, is_test = _raw_training(spark, folder)
+    try:
+        in_valid = split_rule(train, LABEL, KEY, 0.2, STACK_SEED)
+        fit_rows = train.where(~in_valid).persist()
+        prep = feature_preparation(FEATURES).fit(fit_rows)
+        prepared = prep.transform(fit_rows).persist()
+        valid = prep.transform(train.where(in_valid)).persist()
+        n = prepared.count()
+        started = time.time()
+        fitted = {}
+        wide = valid.select(KEY, LABEL)
+        for family in ENSEMBLE_CANDIDATES:
+            if time.time() - started > budget_s:
+                break
+            group = f"ensemble-{family}-{uuid.uuid4().hex[:8]}"
+            sc.setJobGroup(group, f"weighted ensemble candidate {family}", interruptOnCancel=True)
+            timer = threading.Timer(per_fit_s, sc.cancelJobGroup, [group])
+            timer.start()
+            try:
+                model = estimator(family, FEATURES, LABEL, n=n, seed=STACK_SEED).fit(prepared)
+                probs = model.transform(valid).select(
+                    KEY, _ensemble_probability(family, F.col("score")).alias(f"p_{family}")) \
+                    .checkpoint(eager=True)
+                fitted[family] = model
+                wide = wide.join(probs, KEY)
+            except Exception:
+                # An overrun (cancelled) or failed candidate is left out.
+                pass
+            finally:
+                timer.cancel()
+                sc.setLocalProperty("spark.jobGroup.id", None)
+        wide = wide.persist()
+        names = list(fitted)
+        counts = {m: 0 for m in names}
+        for _ in range(steps if names else 0):
+            total = sum(counts.values())
+            current = sum((F.col(f"p_{m}") * F.lit(float(c)) for m, c in counts.items() if c),
+                          F.lit(0.0))
+            rates = wide.agg(*[F.avg(((((current + F.col(f"p_{m}")) / F.lit(float(total + 1))) > 0.5)
+                                      .cast("int") == F.col(LABEL)).cast("double")).alias(m)
+                               for m in names]).first()
+            best = max(names, key=lambda m: (round(rates[m], 12), -names.index(m)))
+            counts[best] += 1
+        weights = {m: c / max(sum(counts.values()), 1) for m, c in counts.items() if c}
+        test = prep.transform(load_readings(spark, folder).select(KEY, *FEATURES, LABEL).where(is_test))
+        scored = test.select(KEY, LABEL)
+        for m in weights:
+            probs = fitted[m].transform(test).select(
+                KEY, _ensemble_probability(m, F.col("score")).alias(f"p_{m}"))
+            scored = scored.join(probs, KEY)
+        score = sum((F.col(f"p_{m}") * F.lit(w) for m, w in weights.items()), F.lit(0.0))
+        members = ";".join(f"{m}={w:.4f}" for m, w in sorted(weights.items()))
+        out = scored.select(KEY, LABEL, (score > 0.5).cast("int").alias("prediction"),
+                            score.alias("score"), F.lit(members).alias("members")).checkpoint(eager=True)
+        for df in (fit_rows, prepared, valid, wide):
+            df.unpersist()
+    finally:
+        train.unpersist()
+    return out

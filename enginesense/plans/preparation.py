@@ -124,7 +124,7 @@ FIT_FEATURE_PREP_SQL = "WITH " + READINGS_CTE + ",\nimputed AS (" + _impute_sql(
     ")\n" + _scale_sql("capped")
 
 
-def reference_serving_prep_readings(spark: SparkSession, folder: str) -> DataFrame:
+def serving_order_prep_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed app's order: impute, scale, then clip with raw-unit fences,
     all three stages fitted independently on the raw readings."""
     cached = _features(spark, folder).persist()
@@ -152,7 +152,7 @@ def _serving_sql() -> str:
                 f"ELSE s_{c} END AS {c}" for c in FEATURES) + "\nFROM scaled")
 
 
-REFERENCE_SERVING_PREP_SQL = _serving_sql()
+SERVING_ORDER_PREP_SQL = _serving_sql()
 
 
 def boxcox_readings(spark: SparkSession, folder: str) -> DataFrame:

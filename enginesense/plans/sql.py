@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL kept beside the jobs.
+"""Building blocks of the SQL statements that restate the jobs' results.
 
 The SQL runs on any engine that reads the same Parquet tables as views under
 their table names (it is written for DuckDB) and states independently what

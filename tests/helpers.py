@@ -10,10 +10,14 @@ import pandas as pd
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v)
     return v
 
 

@@ -42,3 +42,23 @@ def test_folds_balanced(spark):
     for y, s in sizes.items():
         assert len(s) == 5 and max(s) - min(s) <= 1
     assert f.count() == 1003 and f.where(F.col("fold").isNull()).count() == 0
+
+
+def test_split_and_folds_exact_under_hash_ties(spark, monkeypatch):
+    """A coarse stand-in hash makes many rows share an order value; the key
+    then breaks ties and sizes stay exact."""
+    import enginesense.operators.split as split_module
+
+    monkeypatch.setattr(split_module, "seeded_hash", lambda seed, key: (F.col(key) % 7).cast("long"))
+    df = labelled(spark)
+    a = split_module.stratified_split(df, "y", "k", 0.2, 42)
+    counts = {(r["split"], r["y"]): r["count"] for r in a.groupBy("split", "y").count().collect()}
+    q = holdout_quotas({0: 416, 1: 587}, 0.2)
+    assert counts[("test", 0)] == q[0] and counts[("test", 1)] == q[1]
+    test_keys = sorted(r["k"] for r in a.where("split = 'test' AND y = 1").collect())
+    ones = sorted((k % 7, k) for k in [r["k"] for r in df.where("y = 1").collect()])
+    assert test_keys == sorted(k for _, k in ones[:q[1]])
+    f = split_module.stratified_folds(df, "y", "k", 5, 42)
+    for y in (0, 1):
+        sizes = [r["count"] for r in f.where(F.col("y") == y).groupBy("fold").count().collect()]
+        assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
