@@ -120,3 +120,26 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
             for i, r in enumerate(results)]
     return spark.createDataFrame(rows, "alpha double, class_weight string, mean_f1 double, "
                                        "std_f1 double, rank int")
+
+
+def tune_ridge_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid search of the ridge classifier by five-fold F1 over stratified
+    folds of the training rows, preparation fitted inside each fold."""
+    from enginesense.operators.split import fold_rule
+    from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
+    from enginesense.operators.split import split_rule
+    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
+    try:
+        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
+        train = readings.where(~is_test).persist()
+        train = train.withColumn("_fold", fold_rule(train, LABEL, KEY, 5, SPLIT_SEED)).persist()
+        results, best = ridge_grid_search(train, "_fold")
+        train.unpersist()
+    finally:
+        readings.unpersist()
+    order = sorted(range(len(results)), key=lambda i: (-round(results[i]["mean_f1"], 12), i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    rows = [(float(r["alpha"]), r["class_weight"], r["mean_f1"], r["std_f1"], rank[i], i == best)
+            for i, r in enumerate(results)]
+    return spark.createDataFrame(rows, "alpha double, class_weight string, mean_f1 double, "
+                                       "std_f1 double, rank int, best boolean")

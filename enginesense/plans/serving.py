@@ -208,3 +208,10 @@ def score_request_stream(spark: SparkSession, folder: str, output: str | None =
     base = work_dir(spark, "request-stream")
     return run_request_scoring(spark, source, output or f"{base}/output",
                                checkpoint or f"{base}/checkpoint", model, schema)
+
+
+def tune_adaboost(spark: SparkSession, folder: str) -> DataFrame:
+    """The served model's grid search (rounds × learning rate by three-fold
+    F1 of the breakdown class), as recorded when the winner was saved."""
+    model_dir = ensure_served_model(spark, folder)
+    return spark.read.parquet(f"{model_dir}/search")
