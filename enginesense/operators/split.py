@@ -11,6 +11,7 @@ no window ever holds a whole class and the split is exact in size.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def holdout_quotas(counts: dict, test_size: float) -> dict:
     n = sum(counts.values())
     if n == 0:
         return {c: 0 for c in counts}
-    t = math.ceil(test_size * n - 1e-9)
+    # The decimal test share taken exactly, so ceil(0.2·n) is n/5 rounded up.
+    t = math.ceil(Fraction(str(test_size)) * n)
     quotas = {c: (t * k) // n for c, k in counts.items()}
     missing = t - sum(quotas.values())
     order = sorted(counts, key=lambda c: (-((t * counts[c]) % n), c))
