@@ -13,6 +13,11 @@ dense regions resolve with few candidates; identical training points are
 collapsed first into one point carrying its k smallest (key, label) rows, so
 a point repeated a million times costs one candidate.
 
+A query whose probed cells hold more than a bound of training rows is first
+searched with finer cells; it can come back only to the size at which it was
+too dense, and is searched as it is there, so the search always ends and a
+dense region does not become a large candidate set.
+
 Ties: equal distances are ordered by the training key, smaller first.
 
 Approximate search stops at the first level that holds enough candidates,
@@ -109,12 +114,19 @@ def _distance(cols: list[str]) -> Column:
 
 
 def knn_vote(train: DataFrame, test: DataFrame, cols: list[str], key: str, label: str, k: int = 5,
-             exact: bool = True, test_key: str | None = None) -> DataFrame:
-    """(test key, prediction, score) for every test row by a k-nearest vote."""
+             exact: bool = True, test_key: str | None = None, max_reach: int = 20000) -> DataFrame:
+    """(test key, prediction, score) for every test row by a k-nearest vote.
+
+    A query whose probed cells hold more than ``max_reach`` training rows is
+    first searched with finer cells, so a very dense region never turns into
+    a large candidate set; it may come back only to the cell size at which it
+    was too dense, where it is then searched as it is.
+    """
     test_key = test_key or key
     points = _k_smallest_rows(train, cols, key, label, k).persist()
     queries = test.select(F.col(test_key).alias("_qid"),
                           *[F.col(c).cast("double").alias(f"_q_{c}") for c in cols]).persist()
+    done = []
     try:
         n_points = points.count()
         box = points.agg(*[x for c in cols for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]) \
@@ -127,48 +139,60 @@ def knn_vote(train: DataFrame, test: DataFrame, cols: list[str], key: str, label
             lo = min(v for v in (box[f"lo_{c}"], qbox[f"lo_{c}"]) if v is not None)
             span += (hi - lo) ** 2
         span = math.sqrt(span)
-        side = max(1e-9, 0.5 * (k / max(n_points, 1)) ** (1.0 / len(cols)) * max(span, 1e-9))
-        pending = queries
-        done = []
-        while True:
-            radius = side / 2
-            final = radius > span
-            qcols = [F.col(f"_q_{c}").alias(c) for c in cols]
-            probes = (pending.select("_qid", *[f"_q_{c}" for c in cols], *qcols)
-                      .select("_qid", *[f"_q_{c}" for c in cols],
-                              _certified_radius(cols, side).alias("_radius"),
-                              F.explode(_probe_keys(cols, side)).alias("_cell")))
-            cells = points.select(*cols, "_rows", _cell_key(cols, side).alias("_cell"))
-            sizes = cells.groupBy("_cell").agg(F.sum(F.size("_rows")).alias("_n"))
-            reach = probes.join(sizes, "_cell").groupBy("_qid").agg(F.sum("_n").alias("_reach"))
-            ready = reach.where(F.col("_reach") >= k).select("_qid") if not final else \
-                pending.select("_qid")
-            pairs = (probes.join(ready, "_qid").join(cells, "_cell")
-                     .select("_qid", "_radius", _distance(cols).alias("_dist"), "_rows"))
-            if exact and not final:
-                # Only points inside the certified radius can prove a result.
-                pairs = pairs.where(F.col("_dist") < F.col("_radius"))
-            pairs = pairs.select("_qid", "_dist", F.explode("_rows").alias("_r"))
-            order = Window.partitionBy("_qid").orderBy("_dist", F.col("_r._id"))
-            top = (pairs.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
-                   .groupBy("_qid").agg(F.max("_dist").alias("_kth"),
-                                        F.count(F.lit(1)).alias("_got"),
-                                        F.sum(F.col("_r._label")).alias("_ones")))
-            if exact and not final:
-                solved = top.where(F.col("_got") >= k)
-            else:
-                solved = top.where(F.col("_got") >= min(k, n_points))
-            solved = solved.select("_qid", "_ones", "_got").persist()
-            solved.count()
-            done.append(solved)
-            pending_next = pending.join(solved.select("_qid"), "_qid", "left_anti").persist()
-            left = pending_next.count()
-            if pending is not queries:
-                pending.unpersist()
-            pending = pending_next
-            if left == 0 or final:
-                break
-            side *= 2
+        start = max(1e-9, 0.5 * (k / max(n_points, 1)) ** (1.0 / len(cols)) * max(span, 1e-9))
+        finest = start * 2.0 ** -30
+
+        def solve(pending: DataFrame, side: float, ceiling: float | None) -> None:
+            while True:
+                final = side / 2 > span
+                qcols = [F.col(f"_q_{c}").alias(c) for c in cols]
+                probes = (pending.select("_qid", *[f"_q_{c}" for c in cols], *qcols)
+                          .select("_qid", *[f"_q_{c}" for c in cols],
+                                  _certified_radius(cols, side).alias("_radius"),
+                                  F.explode(_probe_keys(cols, side)).alias("_cell")))
+                cells = points.select(*cols, "_rows", _cell_key(cols, side).alias("_cell"))
+                sizes = cells.groupBy("_cell").agg(F.sum(F.size("_rows")).alias("_n"))
+                reach = probes.join(sizes, "_cell").groupBy("_qid").agg(F.sum("_n").alias("_reach"))
+                may_refine = (not final) and side > finest and (ceiling is None or side < ceiling)
+                dense = reach.where(F.col("_reach") > max_reach).select("_qid") if may_refine else None
+                if dense is not None:
+                    # Checkpoints keep the plans short however deep the
+                    # refinement goes.
+                    dense = dense.checkpoint(eager=True)
+                    if dense.limit(1).count() > 0:
+                        solve(pending.join(dense, "_qid").checkpoint(eager=True), side / 2, side)
+                    else:
+                        dense = None
+                if final:
+                    ready = pending.select("_qid")
+                else:
+                    ready = reach.where(F.col("_reach") >= k).select("_qid")
+                    if dense is not None:
+                        ready = ready.join(dense, "_qid", "left_anti")
+                pairs = (probes.join(ready, "_qid").join(cells, "_cell")
+                         .select("_qid", "_radius", _distance(cols).alias("_dist"), "_rows"))
+                if exact and not final:
+                    # Only points inside the certified radius can prove a result.
+                    pairs = pairs.where(F.col("_dist") < F.col("_radius"))
+                pairs = pairs.select("_qid", "_dist", F.explode("_rows").alias("_r"))
+                order = Window.partitionBy("_qid").orderBy("_dist", F.col("_r._id"))
+                top = (pairs.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+                       .groupBy("_qid").agg(F.count(F.lit(1)).alias("_got"),
+                                            F.sum(F.col("_r._label")).alias("_ones")))
+                solved = top.where(F.col("_got") >= (k if exact and not final else min(k, n_points)))
+                solved = solved.select("_qid", "_ones", "_got").checkpoint(eager=True)
+                done.append(solved)
+                remaining = pending.join(solved.select("_qid"), "_qid", "left_anti")
+                if dense is not None:
+                    remaining = remaining.join(dense, "_qid", "left_anti")
+                remaining = remaining.checkpoint(eager=True)
+                left = remaining.count()
+                pending = remaining
+                if left == 0 or final:
+                    return
+                side *= 2
+
+        solve(queries, start, None)
         result = done[0]
         for part in done[1:]:
             result = result.unionByName(part)

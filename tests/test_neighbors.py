@@ -20,9 +20,12 @@ def tables(spark):
     # stands for a heavily repeated reading.
     x = rng.integers(0, 6, size=(700, 3)).astype(float) / 5.0
     x[:150] = [0.4, 0.4, 0.4]
+    # A dense cluster of distinct points, far denser than the rest.
+    x[150:350] = 0.7 + rng.random((200, 3)) * 1e-4
     y = (rng.random(700) < 0.3 + 0.4 * x[:, 0]).astype(int)
     ids = rng.permutation(700) + 1000
-    test_x = np.vstack([rng.random((60, 3)), [[0.4, 0.4, 0.4]], [[3.0, 3.0, 3.0]]])
+    test_x = np.vstack([rng.random((60, 3)), [[0.4, 0.4, 0.4]], [[3.0, 3.0, 3.0]],
+                        0.7 + rng.random((5, 3)) * 1e-4])
     train = spark.createDataFrame([(int(ids[i]), *map(float, x[i]), int(y[i])) for i in range(700)],
                                   "k long, a double, b double, c double, y int").repartition(4)
     test = spark.createDataFrame([(i, *map(float, test_x[i])) for i in range(len(test_x))],
@@ -40,6 +43,16 @@ def test_exact_vote_matches_brute_force(tables):
         assert got[i] == (pytest.approx(score), pred), i
 
 
+def test_dense_queries_refine_and_stay_exact(tables):
+    train, test, x, y, ids, test_x = tables
+    got = {r["k"]: (r["score"], r["prediction"])
+           for r in knn_vote(train, test, ["a", "b", "c"], "k", "y", 5, exact=True,
+                             max_reach=40).collect()}
+    for i, q in enumerate(test_x):
+        score, pred = brute_force(x, y, ids, q, 5)
+        assert got[i] == (pytest.approx(score), pred), i
+
+
 def test_approximate_vote_mostly_agrees(tables):
     train, test, x, y, ids, test_x = tables
     got = {r["k"]: r["prediction"]
