@@ -143,3 +143,49 @@ def tune_ridge_classifier(spark: SparkSession, folder: str) -> DataFrame:
             for i, r in enumerate(results)]
     return spark.createDataFrame(rows, "alpha double, class_weight string, mean_f1 double, "
                                        "std_f1 double, rank int, best boolean")
+
+
+# Discriminant grid: shrinkage, tolerance and component count.
+LDA_SHRINKAGE = ["auto", "none"]
+LDA_TOLERANCES = [1e-4, 1e-5, 1e-6]
+LDA_COMPONENTS = ["none", "2", "3"]
+
+
+def tune_lda(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid search of linear discriminant analysis by five-fold F1 of the
+    breakdown class on stratified folds of the training rows.
+
+    With the default (SVD) solver shrinkage is not available, and two classes
+    allow at most one discriminant component, so only the points without
+    shrinkage and components are valid; the tolerance only guards rank
+    detection, so the valid points share one fitted model per fold. Invalid
+    points get no score and rank last, ties going to the earlier point.
+    """
+    from enginesense.operators.split import fold_rule, split_rule
+    from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
+    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
+    f1s = []
+    try:
+        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
+        train = readings.where(~is_test)
+        train = train.withColumn("_fold", fold_rule(train, LABEL, KEY, 5, SPLIT_SEED)).persist()
+        for k in range(5):
+            fit_rows = train.where(F.col("_fold") != k).persist()
+            prep = feature_preparation(FEATURES).fit(fit_rows)
+            model = estimator("lda", FEATURES, LABEL).fit(prep.transform(fit_rows))
+            scored = model.transform(prep.transform(train.where(F.col("_fold") == k)))
+            r = summary_metrics(scored, LABEL, "prediction").first()
+            f1s.append(r["f1"])
+            fit_rows.unpersist()
+        train.unpersist()
+    finally:
+        readings.unpersist()
+    points = [(s, t, c) for s in LDA_SHRINKAGE for t in LDA_TOLERANCES for c in LDA_COMPONENTS]
+    valid = [s == "none" and c == "none" for s, t, c in points]
+    mean, std = float(np.mean(f1s)), float(np.std(f1s))
+    order = sorted(range(len(points)), key=lambda i: (not valid[i], i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    rows = [(s, float(t), c, mean if valid[i] else None, std if valid[i] else None, rank[i])
+            for i, (s, t, c) in enumerate(points)]
+    return spark.createDataFrame(rows, "shrinkage string, tol double, n_components string, "
+                                       "mean_f1 double, std_f1 double, rank int")
