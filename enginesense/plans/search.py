@@ -238,3 +238,61 @@ def tune_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(c, p, m, means[i], float(np.std(f1[(c, p)])), rank[i]) for i, (c, p, m) in enumerate(points)]
     return spark.createDataFrame(rows, "C double, penalty string, max_iter int, mean_f1 double, "
                                        "std_f1 double, rank int")
+
+
+# Linear SVM grid: loss weight, loss, solver form, tolerance and multi-class scheme.
+SVM_C = [0.1, 1.0, 10.0, 100.0]
+SVM_LOSSES = ["squared_hinge", "hinge"]
+SVM_DUAL = [True, False]
+SVM_TOLERANCES = [1e-4, 1e-5, 1e-6]
+SVM_MULTI_CLASS = ["ovr", "crammer_singer"]
+
+
+def tune_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid search of the linear SVM by five-fold F1 of the breakdown class on
+    stratified folds of the training rows (preparation inside folds).
+
+    ``dual`` only chooses a single-machine solver form and the tolerance only
+    when it stops, so neither changes the optimum; with two classes the
+    Crammer-Singer scheme is the hinge loss at 2·C. Each fold therefore fits
+    one model per (effective loss, effective C) and the grid points share
+    them. Ranked by mean F1, ties to the earlier point.
+    """
+    from enginesense.operators.split import fold_rule, split_rule
+    from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
+
+    def effective(c, loss, scheme):
+        return ("hinge", 2 * c) if scheme == "crammer_singer" else (loss, c)
+
+    points = [(c, loss, dual, tol, scheme) for c in SVM_C for loss in SVM_LOSSES
+              for dual in SVM_DUAL for tol in SVM_TOLERANCES for scheme in SVM_MULTI_CLASS]
+    fits = sorted({effective(c, loss, scheme) for c, loss, _, _, scheme in points})
+    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
+    f1: dict[tuple, list[float]] = {}
+    try:
+        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
+        train = readings.where(~is_test)
+        train = train.withColumn("_fold", fold_rule(train, LABEL, KEY, 5, SPLIT_SEED)).persist()
+        for k in range(5):
+            fit_rows = train.where(F.col("_fold") != k).persist()
+            prep = feature_preparation(FEATURES).fit(fit_rows)
+            prepared = prep.transform(fit_rows).persist()
+            held = prep.transform(train.where(F.col("_fold") == k)).persist()
+            n = prepared.count()
+            for loss, c in fits:
+                model = estimator("linear_svm", FEATURES, LABEL, C=c, loss=loss, n=n).fit(prepared)
+                r = summary_metrics(model.transform(held), LABEL, "prediction").first()
+                f1.setdefault((loss, c), []).append(r["f1"])
+            for df in (fit_rows, prepared, held):
+                df.unpersist()
+        train.unpersist()
+    finally:
+        readings.unpersist()
+    scores = [f1[effective(c, loss, scheme)] for c, loss, _, _, scheme in points]
+    means = [float(np.mean(s)) for s in scores]
+    order = sorted(range(len(points)), key=lambda i: (-round(means[i], 12), i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    rows = [(c, loss, dual, tol, scheme, means[i], float(np.std(scores[i])), rank[i])
+            for i, (c, loss, dual, tol, scheme) in enumerate(points)]
+    return spark.createDataFrame(rows, "C double, loss string, dual boolean, tol double, "
+                                       "multi_class string, mean_f1 double, std_f1 double, rank int")
