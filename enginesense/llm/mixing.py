@@ -21,8 +21,8 @@ SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"
 
 # Each source's stream is laid out in this many parts side by side.
 PARTS = 4096
-# Slots generated from one row at a time.
-RUN = 65_536
+# Slots generated from one row.
+RUN = 8_192
 # Rounds of the index permutation.
 ROUNDS = 24
 
@@ -117,7 +117,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     slots = (sources.where("n_slots > 0")
              .withColumn("run", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1, F.lit(RUN))))
-             .repartition("source_no", "run")
+             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
              .withColumn("slot", F.explode(F.sequence(
                  "run", F.least(F.col("run") + (RUN - 1), F.col("n_slots") - 1))))
              .withColumn("pass", F.floor(F.col("slot") / F.col("n_blocks")))
@@ -125,7 +125,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"),
                               F.lit(seed), F.col("source_no"), F.col("pass")).alias("block"),
                      F.pmod(F.xxhash64(F.lit(seed + 1), "source_no", "slot"), F.lit(shards)).alias("shard")))
-    return (pieces.join(slots, ["source_no", "block"], "left")
+    # The slots grow with the corpus, though they come from a small table.
+    return (pieces.join(slots.hint("merge"), ["source_no", "block"], "left")
             .select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
                     "first_word", "n_words", "shard", "slot"))
 
