@@ -75,12 +75,12 @@ def _signer(width: int, size: int, seed: int) -> Callable[[Batches], Batches]:
                 shingles, offsets = shingle_sets(texts, width)
                 n = np.diff(offsets)
                 full = np.flatnonzero(n)
-                signs = np.zeros((len(texts), size), np.uint16)
+                signs = np.zeros((len(texts), size), np.uint8)
                 if len(full):
                     short = (shingles >> np.uint64(32)).astype(np.uint32)
                     for k in range(size):
                         least = np.minimum.reduceat(short * factors[k] + shifts[k], offsets[full])
-                        signs[full, k] = least & np.uint32(0xFFFF)
+                        signs[full, k] = least & np.uint32(0xFF)
                 same = [xxhash.xxh3_128_digest(b" ".join(t.lower().split())) for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), pa.array(n), pa.array(same, pa.binary()),
@@ -121,7 +121,7 @@ def _screener(size: int, percent: int, miss: float) -> Callable[[Batches], Batch
 
     def screen(batches: Batches) -> Batches:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
                     .reshape(-1, size) for c in ("sign_a", "sign_b"))
             alive = np.arange(batch.num_rows)
             matches = np.zeros(batch.num_rows, np.int64)
@@ -154,14 +154,15 @@ def _both(pairs: DataFrame, side: DataFrame, value: str, name: str) -> DataFrame
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-                    words: int = 5, percent: int = 80, bands: int = 28, rows: int = 5,
+                    words: int = 5, percent: int = 80, bands: int = 50, rows: int = 8,
                     miss: float = 1e-6, seed: int = 7) -> DataFrame:
     """Group documents whose shingle sets reach ``percent`` similarity.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id``
     (the smallest id of the group) and ``kept`` (the row is that document).
     ``bands`` and ``rows`` shape the signature; the defaults leave a pair at
-    80 % without a shared bucket about once in 65,000 cases.
+    80 % without a shared bucket about once in 10,000 cases, and seldom put
+    documents together that only share a passage.
 
     Rows that share an id are one document. NULL, empty and blank texts have
     no shingles and stay alone. A NULL id is kept with a NULL group. Other
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = scratch.save(filled.join(copies.where("a = b").select(F.col("a").alias("id")).distinct(),
                                       "id", "left_semi").select("id", "n_shingles", "signature"))
 
-    band = lambda b: F.xxhash64(b, F.substring(F.col("signature"), b * (2 * rows) + 1, F.lit(2 * rows)))
+    band = lambda b: F.xxhash64(b, F.substring(F.col("signature"), b * rows + 1, F.lit(rows)))
     dealt = signed.select(
         "id", "n_shingles",
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("bucket"))
