@@ -24,6 +24,7 @@ from functools import reduce
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Signature values compared between two looks at the posterior.
 BATCH = 20
+# Members of a bucket that are compared pair by pair at a time.
+BLOCK = 512
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,22 +118,30 @@ def least_matches(compared: int, threshold: float, miss: float) -> int:
     return compared
 
 
-def _screener(size: int, percent: int, miss: float) -> Callable[[Batches], Batches]:
-    steps = [(end, least_matches(end, percent / 100, miss))
-             for end in [*range(BATCH, size, BATCH), size]]
+def _looks(size: int, percent: int, miss: float) -> list[tuple[int, int]]:
+    """Ends of the batches of signature values, with the matches needed so far."""
+    return [(end, least_matches(end, percent / 100, miss)) for end in [*range(BATCH, size, BATCH), size]]
 
+
+def _alike(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray,
+           looks: list[tuple[int, int]]) -> np.ndarray:
+    """Which pairs of rows i of ``a`` and j of ``b`` stay after all looks."""
+    alive, matches, start = np.arange(len(i)), np.zeros(len(i), np.int64), 0
+    for end, least in looks:
+        matches += (a[i, start:end] == b[j, start:end]).sum(1)
+        stay = matches >= least
+        alive, matches, i, j = (x[stay] for x in (alive, matches, i, j))
+        start = end
+    return alive
+
+
+def _screener(size: int, looks: list[tuple[int, int]]) -> Callable[[Batches], Batches]:
     def screen(batches: Batches) -> Batches:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
                     .reshape(-1, size) for c in ("sign_a", "sign_b"))
-            alive = np.arange(batch.num_rows)
-            matches = np.zeros(batch.num_rows, np.int64)
-            start = 0
-            for end, least in steps:
-                matches[alive] += (a[alive, start:end] == b[alive, start:end]).sum(1)
-                alive = alive[matches[alive] >= least]
-                start = end
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            rows = np.arange(batch.num_rows)
+            yield batch.select(["a", "b"]).take(pa.array(_alike(a, b, rows, rows, looks)))
     return screen
 
 
@@ -170,6 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     size = bands * rows
+    looks = _looks(size, percent, miss)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     prints = scratch.save(texts.mapInArrow(
         _signer(words, size, seed), "id long, n_shingles long, same binary, signature binary"))
@@ -198,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                     .where("a <> b").distinct())
         alike = _both(possible, signed, "signature", "sign").mapInArrow(
-            _screener(size, percent, miss), "a long, b long")
+            _screener(size, looks), "a long, b long")
         return scratch.save(_both(alike, sets, "shingles", "set").mapInArrow(
             _judge(percent), "a long, b long"))
 
@@ -210,7 +222,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         apart = _still_apart(members.where("members > 2"), groups, scratch)
         if apart.isEmpty():
             break
-        links.append(confirmed(_cross_pairs(apart) if pairwise else apart.where("team <> main.team").select(
+        links.append(confirmed(_cross_pairs(apart.join(signed.select("id", "signature"), "id"), percent, looks) if pairwise else apart.where("team <> main.team").select(
             F.col("main.pick.id").alias("a"), F.col("main.pick.n_shingles").alias("n_a"),
             F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))))
     else:
@@ -232,21 +244,42 @@ def _still_apart(members: DataFrame, groups: DataFrame, scratch: Scratch) -> Dat
         F.count("id").alias("size"),
         F.min(F.struct(F.xxhash64("bucket", "id").alias("h"), "id", "n_shingles")).alias("pick"))
     split = (teams.groupBy("bucket")
-             .agg(F.count("team").alias("teams"), F.max(F.struct("size", "team", "pick")).alias("main"))
+             .agg(F.count("team").alias("teams"), F.sum("size").alias("members"), F.max(F.struct("size", "team", "pick")).alias("main"))
              .where("teams > 1"))
     return scratch.save(placed.join(split, "bucket"))
 
 
-def _cross_pairs(apart: DataFrame) -> DataFrame:
-    """Pairs of a bucket's members in different groups, each pair once.
+def _cross_pairs(apart: DataFrame, percent: int, looks: list[tuple[int, int]]) -> DataFrame:
+    """Pairs of a bucket's members in different groups that their signatures allow.
 
-    One side leaves out the bucket's largest group, so the join does no more
-    work than it has pairs to give.
+    One side leaves out the bucket's largest group. Both are dealt into blocks
+    of about ``BLOCK`` members, so that a task compares two blocks at a time
+    whatever the bucket's size, and only the pairs that stay leave it.
     """
-    few = apart.where("team <> main.team").select(
-        "bucket", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("team").alias("team_a"))
-    every = apart.select(
-        "bucket", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("team").alias("team_b"),
-        (F.col("team") == F.col("main.team")).alias("in_main"))
-    return (few.join(every, "bucket").where("team_a <> team_b and (in_main or a < b)")
-            .select("a", "n_a", "b", "n_b"))
+    blocks = F.ceil(F.col("members") / BLOCK)
+    mine, all_ = F.pmod(F.xxhash64("id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    in_main = F.col("team") == F.col("main.team")
+    row = [F.col("id"), F.col("n_shingles").alias("n"), "team", in_main.alias("in_main"), "signature"]
+    few = apart.where(~in_main).select("bucket", mine.alias("i"), all_.alias("j"), F.lit(True).alias("few"), *row)
+    every = apart.select("bucket", all_.alias("i"), mine.alias("j"), F.lit(False).alias("few"), *row)
+    parts = int(apart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, cell in rows.groupby("cell"):
+            a, b = cell[cell["few"]], cell[~cell["few"]]
+            if a.empty or b.empty:
+                continue
+            na, nb, ta, tb, ia, ib = (x[c].to_numpy() for c in ("n", "team", "id") for x in (a, b))
+            open_ = ((ta[:, None] != tb) & (b["in_main"].to_numpy() | (ia[:, None] < ib))
+                     & (100 * np.minimum(na[:, None], nb) >= percent * np.maximum(na[:, None], nb)))
+            i, j = np.nonzero(open_)
+            signs = [np.frombuffer(b"".join(x["signature"]), np.uint8).reshape(len(x), -1) for x in (a, b)]
+            stay = _alike(*signs, i, j, looks)
+            i, j = i[stay], j[stay]
+            found.append(pd.DataFrame({"a": ia[i], "n_a": na[i], "b": ib[j], "n_b": nb[j]}))
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "n_a": [], "b": [], "n_b": []})
+
+    return (few.union(every).withColumn("cell", F.xxhash64("bucket", "i", "j"))
+            .groupBy(F.pmod("cell", F.lit(parts)).alias("part"))
+            .applyInPandas(compare, "a long, n_a long, b long, n_b long"))
