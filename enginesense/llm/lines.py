@@ -30,11 +30,11 @@ from enginesense.llm.scratch import Scratch
 Batches = Iterator[pa.RecordBatch]
 
 
-def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int]) -> list[tuple[int, int]]:
+def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int], minor: set[int]) -> list[tuple[int, int]]:
     """Longest run of lines, unique on both sides of the box, in the same order."""
     a0, a1, b0, b1 = box
     in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-    place = {x: j for j, x in enumerate(b[b0:b1], b0) if in_b[x] == 1 == in_a[x]}
+    place = {x: j for j, x in enumerate(b[b0:b1], b0) if in_b[x] == 1 == in_a[x] and x not in minor}
     tails: list[int] = []
     last: list[tuple[int, int]] = []
     before: dict[tuple[int, int], tuple[int, int] | None] = {}
@@ -53,8 +53,11 @@ def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int]) -> list
     return run[::-1]
 
 
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Patience alignment of two lists of line hashes: matched positions, in order."""
+def align(a: list[int], b: list[int], minor: set[int] = frozenset()) -> list[tuple[int, int]]:
+    """Patience alignment of two lists of line hashes: matched positions, in order.
+
+    Lines in ``minor`` match only next to other matches; they never fix the order.
+    """
     matched: list[tuple[int, int]] = []
     boxes = [(0, len(a), 0, len(b))]
     while boxes:
@@ -67,7 +70,7 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
             matched.append((a1, b1))
         if a0 < a1 and b0 < b1:
             at = (a0, b0)
-            anchors = _anchors(a, b, (a0, a1, b0, b1))
+            anchors = _anchors(a, b, (a0, a1, b0, b1), minor)
             for i, j in anchors:
                 boxes.append((at[0], i, at[1], j))
                 at = (i + 1, j + 1)
@@ -86,7 +89,8 @@ def common_blocks(a: list[int], b: list[int], sizes: list[int], least: int) -> l
     gone: list[int] = []
     block: list[int] = []
     before = None
-    for i, j in [*align(a, b), (-1, -1)]:
+    minor = {x for x, n in zip(b, sizes) if n < least}
+    for i, j in [*align(a, b, minor), (-1, -1)]:
         if before != (i - 1, j - 1):
             if sum(sizes[k] for k in block) >= least:
                 gone += block
