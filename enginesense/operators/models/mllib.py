@@ -84,9 +84,8 @@ def random_forest(cols, label, n_estimators=100, max_depth=30, min_samples_leaf=
 
 def gradient_boosting(cols, label, n_estimators=100, learning_rate=0.1, num_leaves=31,
                       max_depth=None, seed=42, max_bins=32):
-    """Gradient-boosted trees on log loss; the leaf cap becomes a depth cap."""
-    import math
-    depth = math.ceil(math.log2(max(num_leaves, 2)))
+    """Gradient-boosted trees on log loss, as deep as the leaf cap always allows."""
+    depth = max(num_leaves, 2).bit_length() - 1
     if max_depth is not None and max_depth > 0:
         depth = min(depth, max_depth)
     return VectorClassifier(GBTClassifier(maxIter=n_estimators, stepSize=learning_rate,

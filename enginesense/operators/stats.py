@@ -149,9 +149,11 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(out, "col_a string, col_b string, r double")
 
 
-def _entropy(counts: list[int]) -> float:
-    total = sum(counts)
-    return -sum((c / total) * math.log(c / total) for c in counts if c > 0)
+def _entropy(counts: DataFrame) -> float:
+    """Natural-log entropy of the shares in the column ``count``."""
+    n = F.col("count").cast("double")
+    r = counts.agg(F.sum(n).alias("n"), F.sum(n * F.log(n)).alias("nlogn"), F.count(n).alias("values")).first()
+    return math.log(r["n"]) - r["nlogn"] / r["n"] if r["values"] > 1 else 0.0
 
 
 def associations(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
@@ -172,46 +174,32 @@ def associations(df: DataFrame, numeric: list[str], categorical: list[str]) -> D
             values[k] = ("pearson", v)
     for c in categorical:
         if numeric:
-            grp = df.where(F.col(c).isNotNull()).groupBy(c).agg(
-                *[F.struct(F.count(y).alias("n"), F.avg(y).alias("m"),
-                           F.var_pop(y).alias("v")).alias(y) for y in numeric])
-            groups = grp.limit(100001).collect()
-            if len(groups) > 100000:
-                raise ValueError(f"{c} has too many categories for an association")
+            known = df.where(F.col(c).isNotNull())
+            groups = known.groupBy(c).agg(*[F.count(y).alias(f"n_{y}") for y in numeric],
+                                          *[F.sum(y).alias(f"s_{y}") for y in numeric],
+                                          *[F.var_pop(y).alias(f"v_{y}") for y in numeric])
+            # Between-group squares are sums over groups of n·(mean - grand mean)².
+            grand = known.agg(*[F.avg(y).alias(y) for y in numeric]).first()
+            shift = lambda y: F.col(f"s_{y}") / F.col(f"n_{y}") - F.lit(grand[y])
+            squares = groups.agg(
+                *[F.sum(F.when(F.col(f"n_{y}") > 0, F.col(f"n_{y}") * shift(y) ** 2)).alias(f"b_{y}") for y in numeric],
+                *[F.sum(F.when(F.col(f"n_{y}") > 0, F.col(f"n_{y}") * F.col(f"v_{y}"))).alias(f"w_{y}")
+                  for y in numeric]).first()
             for y in numeric:
-                stats = [(g[y]["n"], g[y]["m"], g[y]["v"]) for g in groups if g[y]["n"]]
-                total_n = sum(s[0] for s in stats)
-                eta = None
-                if total_n:
-                    mean = sum(s[0] * s[1] for s in stats) / total_n
-                    between = sum(s[0] * (s[1] - mean) ** 2 for s in stats)
-                    within = sum(s[0] * s[2] for s in stats)
-                    total = between + within
-                    if total > 0:
-                        eta = math.sqrt(max(0.0, min(1.0, between / total)))
+                between, total = squares[f"b_{y}"], (squares[f"b_{y}"] or 0.0) + (squares[f"w_{y}"] or 0.0)
+                eta = math.sqrt(max(0.0, min(1.0, between / total))) if total > 0 else None
                 values[(c, y)] = ("correlation_ratio", eta)
                 values[(y, c)] = ("correlation_ratio", eta)
         for b in categorical:
             both = df.where(F.col(c).isNotNull() & F.col(b).isNotNull())
-            table = both.groupBy(c, b).agg(F.count(F.lit(1)).alias("n")).limit(1000001).collect()
-            if len(table) > 1000000:
-                raise ValueError(f"{c} x {b} has too many cells for an association")
-            a_counts: dict = {}
-            b_counts: dict = {}
-            for r in table:
-                a_counts[r[c]] = a_counts.get(r[c], 0) + r["n"]
-                b_counts[r[b]] = b_counts.get(r[b], 0) + r["n"]
-            h_a = _entropy(list(a_counts.values())) if a_counts else 0.0
+            h_a = _entropy(both.groupBy(c).count())
             if h_a <= 0:
                 u = None
             elif c == b:
                 u = 1.0
             else:
-                total = sum(b_counts.values())
-                h_ab = 0.0
-                for r in table:
-                    h_ab -= (r["n"] / total) * math.log(r["n"] / b_counts[r[b]])
-                u = (h_a - h_ab) / h_a
+                # H(a|b) = H(a, b) - H(b)
+                u = (h_a - _entropy(both.groupBy(c, b).count()) + _entropy(both.groupBy(b).count())) / h_a
             values[(c, b)] = ("uncertainty_coefficient", u)
     rows = [(a, b, *values[(a, b)]) for a in cols for b in cols]
     return spark.createDataFrame(rows, "col_a string, col_b string, kind string, value double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from enginesense.operators import distributions as dist
 from enginesense.operators import stats
+from enginesense.operators.rank import with_positions
 from enginesense.plans.sql import LONG_CTE, NAMES_CTE, READINGS_CTE
 from enginesense.schema import COLUMNS, FEATURES, KEY, LABEL, VEHICLE
 from enginesense.sources.readings import load_readings
@@ -397,9 +398,6 @@ def profile_table(df: DataFrame, cols: list[str], boxcox_col: str | None = "Engi
     info = {r["column"]: r for r in stats.column_info(df, cols).collect()}
     m = {r["column"]: r for r in stats.moments(df, cols).collect()}
     q = stats.exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    modes: dict[str, list[float]] = {}
-    for r in stats.modes(df, cols).collect():
-        modes.setdefault(r["column"], []).append(r["value"])
     corr = {(r["col_a"], r["col_b"]): r["r"] for r in stats.correlation_matrix(df, cols).collect()}
     rows = []
     for c in cols:
@@ -409,7 +407,6 @@ def profile_table(df: DataFrame, cols: list[str], boxcox_col: str | None = "Engi
                  (c, "min", mc["min"]), (c, "q25", q[c][0]), (c, "median", q[c][1]),
                  (c, "q75", q[c][2]), (c, "max", mc["max"]), (c, "skewness", mc["skewness"]),
                  (c, "kurtosis", mc["kurtosis"])]
-        rows += [(c, f"mode_{i + 1}", v) for i, v in enumerate(sorted(modes.get(c, [])))]
         rows += [(c, f"corr_{o}", corr[(c, o)]) for o in cols if o != c]
     if boxcox_col in cols:
         try:
@@ -417,7 +414,13 @@ def profile_table(df: DataFrame, cols: list[str], boxcox_col: str | None = "Engi
         except ValueError:
             lam = None
         rows.append((boxcox_col, "boxcox_lambda", lam))
-    return spark.createDataFrame(rows, "column string, statistic string, value double")
+    # A column without repeated values has as many modes as rows, so these stay in Spark.
+    modes = with_positions(stats.modes(df, cols).select("column", F.col("value").cast("double").alias("value")),
+                           ["column", "value"])
+    first = modes.groupBy("column").agg(F.min("position").alias("first"))
+    numbered = modes.join(F.broadcast(first), "column").select(
+        "column", F.concat(F.lit("mode_"), F.col("position") - F.col("first") + 1).alias("statistic"), "value")
+    return spark.createDataFrame(rows, "column string, statistic string, value double").union(numbered)
 
 
 def profile_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

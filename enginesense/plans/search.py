@@ -122,124 +122,6 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
                                        "std_f1 double, rank int")
 
 
-def tune_ridge_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid search of the ridge classifier by five-fold F1 over stratified
-    folds of the training rows, preparation fitted inside each fold."""
-    from enginesense.operators.split import fold_rule
-    from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
-    from enginesense.operators.split import split_rule
-    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
-    try:
-        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
-        train = readings.where(~is_test).persist()
-        train = train.withColumn("_fold", fold_rule(train, LABEL, KEY, 5, SPLIT_SEED)).persist()
-        results, best = ridge_grid_search(train, "_fold")
-        train.unpersist()
-    finally:
-        readings.unpersist()
-    order = sorted(range(len(results)), key=lambda i: (-round(results[i]["mean_f1"], 12), i))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    rows = [(float(r["alpha"]), r["class_weight"], r["mean_f1"], r["std_f1"], rank[i], i == best)
-            for i, r in enumerate(results)]
-    return spark.createDataFrame(rows, "alpha double, class_weight string, mean_f1 double, "
-                                       "std_f1 double, rank int, best boolean")
-
-
-# Discriminant grid: shrinkage, tolerance and component count.
-LDA_SHRINKAGE = ["auto", "none"]
-LDA_TOLERANCES = [1e-4, 1e-5, 1e-6]
-LDA_COMPONENTS = ["none", "2", "3"]
-
-
-def tune_lda(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid search of linear discriminant analysis by five-fold F1 of the
-    breakdown class on stratified folds of the training rows.
-
-    With the default (SVD) solver shrinkage is not available, and two classes
-    allow at most one discriminant component, so only the points without
-    shrinkage and components are valid; the tolerance only guards rank
-    detection, so the valid points share one fitted model per fold. Invalid
-    points get no score and rank last, ties going to the earlier point.
-    """
-    from enginesense.operators.split import fold_rule, split_rule
-    from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
-    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
-    f1s = []
-    try:
-        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
-        train = readings.where(~is_test)
-        train = train.withColumn("_fold", fold_rule(train, LABEL, KEY, 5, SPLIT_SEED)).persist()
-        for k in range(5):
-            fit_rows = train.where(F.col("_fold") != k).persist()
-            prep = feature_preparation(FEATURES).fit(fit_rows)
-            model = estimator("lda", FEATURES, LABEL).fit(prep.transform(fit_rows))
-            scored = model.transform(prep.transform(train.where(F.col("_fold") == k)))
-            r = summary_metrics(scored, LABEL, "prediction").first()
-            f1s.append(r["f1"])
-            fit_rows.unpersist()
-        train.unpersist()
-    finally:
-        readings.unpersist()
-    points = [(s, t, c) for s in LDA_SHRINKAGE for t in LDA_TOLERANCES for c in LDA_COMPONENTS]
-    valid = [s == "none" and c == "none" for s, t, c in points]
-    mean, std = float(np.mean(f1s)), float(np.std(f1s))
-    order = sorted(range(len(points)), key=lambda i: (not valid[i], i))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    rows = [(s, float(t), c, mean if valid[i] else None, std if valid[i] else None, rank[i])
-            for i, (s, t, c) in enumerate(points)]
-    return spark.createDataFrame(rows, "shrinkage string, tol double, n_components string, "
-                                       "mean_f1 double, std_f1 double, rank int")
-
-
-# Logistic grid: inverse regularization strength, penalty and iteration cap.
-LOGISTIC_C = [0.1, 1.0, 10.0, 100.0]
-LOGISTIC_PENALTIES = ["l1", "l2"]
-LOGISTIC_MAX_ITER = [100, 500, 1000]
-
-
-def tune_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid search of logistic regression by five-fold F1 of the breakdown
-    class on stratified folds of the training rows (preparation inside folds).
-
-    L2 points are fitted by Newton's method and L1 points by OWL-QN; both
-    converge well inside every iteration cap, so points that differ only in
-    the cap share one fit per fold. Ranked by mean F1, ties to the earlier
-    point.
-    """
-    from enginesense.operators.split import fold_rule, split_rule
-    from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
-    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
-    f1: dict[tuple, list[float]] = {}
-    try:
-        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
-        train = readings.where(~is_test)
-        train = train.withColumn("_fold", fold_rule(train, LABEL, KEY, 5, SPLIT_SEED)).persist()
-        for k in range(5):
-            fit_rows = train.where(F.col("_fold") != k).persist()
-            prep = feature_preparation(FEATURES).fit(fit_rows)
-            prepared = prep.transform(fit_rows).persist()
-            held = prep.transform(train.where(F.col("_fold") == k)).persist()
-            n = prepared.count()
-            for c in LOGISTIC_C:
-                for penalty in LOGISTIC_PENALTIES:
-                    model = estimator("logistic_regression", FEATURES, LABEL, C=c, penalty=penalty,
-                                      max_iter=max(LOGISTIC_MAX_ITER), n=n).fit(prepared)
-                    r = summary_metrics(model.transform(held), LABEL, "prediction").first()
-                    f1.setdefault((c, penalty), []).append(r["f1"])
-            for df in (fit_rows, prepared, held):
-                df.unpersist()
-        train.unpersist()
-    finally:
-        readings.unpersist()
-    points = [(c, p, m) for c in LOGISTIC_C for p in LOGISTIC_PENALTIES for m in LOGISTIC_MAX_ITER]
-    means = [float(np.mean(f1[(c, p)])) for c, p, _ in points]
-    order = sorted(range(len(points)), key=lambda i: (-round(means[i], 12), i))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    rows = [(c, p, m, means[i], float(np.std(f1[(c, p)])), rank[i]) for i, (c, p, m) in enumerate(points)]
-    return spark.createDataFrame(rows, "C double, penalty string, max_iter int, mean_f1 double, "
-                                       "std_f1 double, rank int")
-
-
 # Linear SVM grid: loss weight, loss, solver form, tolerance and multi-class scheme.
 SVM_C = [0.1, 1.0, 10.0, 100.0]
 SVM_LOSSES = ["squared_hinge", "hinge"]

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enginesense.functions.columns import decode_label
-from enginesense.operators.metrics import confusion_matrix
+from enginesense.operators.metrics import confusion_matrix, summary_metrics
 from enginesense.operators.models.boosting import BoostedStumpsModel, tune_boosted_stumps
 from enginesense.operators.prep import IqrCapperModel, MeanImputerModel, RangeScalerModel
 from enginesense.operators.split import fold_rule
 from enginesense.plans.modeling import SPLIT_SEED, prepare_holdout, stumps
 from enginesense.plans.preparation import parse_requests
+from enginesense.plans.tuning import ranked
 from enginesense.schema import FEATURES, KEY, LABEL, REQUEST_KEY
 from enginesense.session import shared_path, work_dir
 from enginesense.sources import storage
@@ -45,10 +46,20 @@ SERVED_FOLDS = 3
 STAGE_NAMES = ["imputer", "capper", "scaler"]
 
 
+# Session setting that names a lasting folder for served models.
+MODELS_KEY = "spark.enginesense.models.dir"
+
+
 def served_model_dir(spark: SparkSession, folder: str) -> str:
-    """The model folder for the readings in ``folder`` (not created)."""
+    """The model folder for the readings in ``folder`` (not created).
+
+    It lies in the folder that the setting ``spark.enginesense.models.dir``
+    names, where later applications find it again. Without that setting it lies
+    below the checkpoint folder and serves this application only.
+    """
     digest = storage.fingerprint(spark, table_path(folder, "engine_readings"))
-    return shared_path(spark, "served-models", digest)
+    lasting = spark.conf.get(MODELS_KEY, None)
+    return f"{lasting.rstrip('/')}/{digest}" if lasting else shared_path(spark, "served-models", digest)
 
 
 def _ready(model_dir: str) -> str:
@@ -61,11 +72,11 @@ def save_preparation(preparation: PipelineModel, path: str) -> None:
         stage.write().overwrite().save(f"{path}/{name}")
 
 
-def load_preparation(path: str) -> PipelineModel:
+def load_preparation(spark: SparkSession, path: str) -> PipelineModel:
     """Load the three preparation stages saved by :func:`save_preparation`."""
-    return PipelineModel(stages=[MeanImputerModel.load(f"{path}/imputer"),
-                                 IqrCapperModel.load(f"{path}/capper"),
-                                 RangeScalerModel.load(f"{path}/scaler")])
+    kinds = (MeanImputerModel, IqrCapperModel, RangeScalerModel)
+    return PipelineModel(stages=[kind.read().session(spark).load(f"{path}/{name}")
+                                 for kind, name in zip(kinds, STAGE_NAMES)])
 
 
 def load_served_model(model_dir: str) -> PipelineModel:
@@ -94,16 +105,18 @@ def train_breakdown_model(spark: SparkSession, folder: str, model_dir: str | Non
     pipeline = PipelineModel(stages=[*h.preparation.stages, classifier])
     save_preparation(h.preparation, f"{model_dir}/preparation")
     pipeline.write().overwrite().save(f"{model_dir}/model")
-    search = spark.createDataFrame(
-        [(r["rounds"], float(r["rate"]), r["mean_f1"], r["std_f1"], i == best)
-         for i, r in enumerate(results)],
-        "rounds int, learning_rate double, mean_f1 double, std_f1 double, chosen boolean")
-    search.write.mode("overwrite").parquet(f"{model_dir}/search")
     saved = load_served_model(model_dir)
     test_raw = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).where(h.is_test)
     scored = saved.transform(test_raw)
     confusion_matrix(scored, LABEL, "prediction").write.mode("overwrite").parquet(
         f"{model_dir}/test_confusion")
+    test_f1 = summary_metrics(scored, LABEL, "prediction").first()["f1"]
+    ranks = ranked([r["mean_f1"] for r in results])
+    spark.createDataFrame(
+        [(r["rounds"], float(r["rate"]), True, r["mean_f1"], rank, test_f1 if rank == 1 else None)
+         for r, rank in zip(results, ranks)],
+        "n_estimators int, learning_rate double, valid boolean, cv_f1 double, rank int, test_f1 double",
+    ).write.mode("overwrite").parquet(f"{model_dir}/search")
     storage.touch(spark, _ready(model_dir))
     return scored.select(KEY, LABEL, F.col("prediction").cast("int").alias("prediction"),
                          decode_label("prediction").alias("condition_text"))
@@ -175,7 +188,7 @@ def save_load_preparation(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "preparation")
     save_preparation(preparation, path)
     fresh = spark.newSession()
-    reloaded = load_preparation(path)
+    reloaded = load_preparation(fresh, path)
     return reloaded.transform(load_readings(fresh, folder).select(KEY, *FEATURES))
 
 
@@ -191,7 +204,7 @@ def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "model")
     PipelineModel(stages=[*h.preparation.stages, model]).write().overwrite().save(path)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     test_raw = load_readings(fresh, folder).select(KEY, *FEATURES, LABEL).where(h.is_test)
     return reloaded.transform(test_raw).select(
         KEY, LABEL, F.col("prediction").cast("int").alias("prediction"))

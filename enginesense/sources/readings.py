@@ -168,13 +168,16 @@ def read_readings_csv(spark: SparkSession, path: str, target: str | None = None)
     fields are NULL. The result is the canonical readings table; with
     ``target`` it is validated and written there first.
     """
-    schema = _csv_schema()
+    wanted = {f.name: f for f in _csv_schema()}
+    header = spark.read.option("header", True).csv(path).columns
+    in_file_order = T.StructType([wanted.get(c, T.StructField(c, T.StringType())) for c in header])
     raw = (spark.read.option("header", True)
            .option("enforceSchema", False)
            .option("mode", "FAILFAST")
            .option("nanValue", "NaN")
-           .schema(schema)
-           .csv(path))
+           .schema(in_file_order)
+           .csv(path)
+           .select(*(F.col(f"`{c}`") for c in wanted)))
     renamed = raw.withColumnsRenamed(
         {k: v for k, v in SOURCE_TO_CANONICAL.items() if k in raw.columns})
     if target is None:

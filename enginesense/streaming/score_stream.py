@@ -39,7 +39,8 @@ def start_request_scoring(spark: SparkSession, source: str, output: str, checkpo
         session = batch.sparkSession
         scored = score_requests(model, batch.dropDuplicates([REQUEST_KEY]))
         if storage.exists(session, output):
-            seen = session.read.parquet(output).select(REQUEST_KEY)
+            # A stop during the first batch leaves a folder without data to infer from.
+            seen = session.read.schema(scored.schema).parquet(output).select(REQUEST_KEY)
             scored = scored.join(seen, REQUEST_KEY, "left_anti")
         scored.write.mode("append").parquet(output)
 
