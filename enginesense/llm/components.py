@@ -1,9 +1,10 @@
 """Connected components of a link table, without collecting it anywhere.
 
-Every round gives each node the neighbour (or itself) with the smallest value
-of a hash that changes from round to round, and contracts the links to these
-choices. The hash makes long chains shrink by a constant factor per round, so
-the number of rounds grows with the logarithm of the longest path.
+Every round gives each node the first of its neighbours and itself in some
+order, and contracts the links to these choices. The order is that of the ids
+in one round, which folds any number of nodes around a smallest one at once,
+and that of a fresh hash in the next, which shortens long chains by a constant
+factor. So the number of rounds grows with the logarithm of the longest path.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         .select("e.*").distinct())
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        seed = F.lit(len(steps))
-        rank = lambda c: F.struct(F.xxhash64(seed, c).alias("h"), F.col(c).alias("id"))
+        turn = len(steps)
+        order = lambda c: F.xxhash64(F.lit(turn), c) if turn % 2 else F.col(c)
+        rank = lambda c: F.struct(order(c).alias("h"), F.col(c).alias("id"))
         chosen = scratch.save(
             edges.groupBy("a").agg(F.min(rank("b")).alias("near"))
             .select(F.col("a").alias("id"), F.least("near", rank("a"))["id"].alias("to")))

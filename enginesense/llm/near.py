@@ -20,7 +20,6 @@ id stays. Steps:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from math import comb
 
 import numpy as np
@@ -214,19 +213,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return scratch.save(_both(alike, sets, "shingles", "set").mapInArrow(
             _judge(percent), "a long, b long"))
 
-    links = [copies.select("a", "b"), confirmed(members.select(
+    links = copies.select("a", "b").union(confirmed(members.select(
         F.col("pivot.id").alias("a"), F.col("pivot.n_shingles").alias("n_a"),
-        F.col("id").alias("b"), F.col("n_shingles").alias("n_b")))]
-    for pairwise in (False, True):
-        groups = connected_components(reduce(DataFrame.union, links), scratch)
+        F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))))
+    groups = connected_components(links, scratch)
+    for pairs_of in (_pivot_pairs, lambda rows: _cross_pairs(
+            rows.join(signed.select("id", "signature"), "id"), percent, looks)):
         apart = _still_apart(members.where("members > 2"), groups, scratch)
         if apart.isEmpty():
             break
-        links.append(confirmed(_cross_pairs(apart.join(signed.select("id", "signature"), "id"), percent, looks) if pairwise else apart.where("team <> main.team").select(
-            F.col("main.pick.id").alias("a"), F.col("main.pick.n_shingles").alias("n_a"),
-            F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))))
-    else:
-        groups = connected_components(reduce(DataFrame.union, links), scratch)
+        more = confirmed(pairs_of(apart))
+        if more.isEmpty():
+            continue
+        # A group's links to its smallest id stand for all links found so far.
+        groups = connected_components(groups.select("id", "component_id").toDF("a", "b").union(more), scratch)
     return scratch.finish(
         prints.select("id", "n_shingles").join(groups, "id", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
@@ -249,6 +249,13 @@ def _still_apart(members: DataFrame, groups: DataFrame, scratch: Scratch) -> Dat
     return scratch.save(placed.join(split, "bucket"))
 
 
+def _pivot_pairs(apart: DataFrame) -> DataFrame:
+    """Each member outside its bucket's largest group, with that group's pivot."""
+    return apart.where("team <> main.team").select(
+        F.col("main.pick.id").alias("a"), F.col("main.pick.n_shingles").alias("n_a"),
+        F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))
+
+
 def _cross_pairs(apart: DataFrame, percent: int, looks: list[tuple[int, int]]) -> DataFrame:
     """Pairs of a bucket's members in different groups that their signatures allow.
 
