@@ -9,12 +9,15 @@ row, or cannot be split.
 
 Growth is distributed level by level for all trees at once over a state
 table of (row, tree, node). Per level, one grouped aggregate gives each
-node's size, class count and per-feature range; the random draws are seeded
-hashes of (seed, tree, node, feature), so they are column expressions and no
-node table passes through the driver; a second aggregate scores the
-candidates; a join moves rows to their child nodes. Nodes with at most
-``local_rows`` training rows finish inside a task: each such (tree, node)
-group, bounded in size, grows its subtree with NumPy.
+node's size, class count and per-feature range; the random draws are hashes
+of node and feature, so they are column expressions and no node table passes
+through the driver; a second aggregate scores the candidates; a join moves
+rows to their child nodes. Nodes with at most ``local_rows`` training rows
+finish inside a task: each such (tree, node) group grows its subtree with
+NumPy and the same hashes, so ``local_rows`` doesn't change the forest.
+
+A node's id is a hash of the seed, the tree and the path to the node. It does
+not run out at any depth, and a node's draws depend on nothing else.
 
 Test rows travel through the same splits without influencing them, and
 collect the training class share of the leaf they reach in each tree; the
@@ -24,41 +27,56 @@ the seed, so scoring new rows regrows the same trees.
 
 from __future__ import annotations
 
+from struct import pack
+
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enginesense.operators.models import catalog
 from enginesense.operators.models.base import ClassifierParams
+from enginesense.session import checkpoint_dir
+
+_LOW53 = (1 << 53) - 1
+
 
-_MAX53 = float(2 ** 53)
+def node_hash(node, item) -> F.Column:
+    """Hash of a node id and a number, both long."""
+    return F.xxhash64(node, item)
 
 
-def _unit(*parts) -> F.Column:
-    """A pseudo-random number in [0, 1) from a seeded hash of the parts."""
-    return (F.xxhash64(*parts).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_MAX53))
+def _unit(node, item) -> F.Column:
+    """A pseudo-random number in [0, 1) for a node and a number."""
+    return node_hash(node, item).bitwiseAND(F.lit(_LOW53)).cast("double") / F.lit(float(1 << 53))
 
 
-def _local_grower(cols: list[str], max_features: int, seed: int):
-    """The in-task subtree grower, built as a closure so executors receive
-    its code by value and need nothing but NumPy and pandas."""
+def _local_grower(cols: list[str], max_features: int):
+    """The in-task subtree grower, a closure so that executors get its code by value."""
+    d = len(cols)
+
+    def node_hashes(node: int, items: list[int]) -> list[int]:
+        """The values of ``node_hash`` for some numbers, as unsigned integers."""
+        start = xxhash.xxh64_intdigest(pack("<Q", node), 42)
+        return [xxhash.xxh64_intdigest(pack("<q", i), start) for i in items]
+
+    def units(node: int, items: list[int]) -> list[float]:
+        return [(h & _LOW53) / float(1 << 53) for h in node_hashes(node, items)]
 
     def grow(pdf):
         """Grow one node's subtree; return (key, tree, p1) for its test rows."""
-        import numpy as np
-        import pandas as pd
-
-        tree, node = int(pdf["_tree"].iloc[0]), int(pdf["_node"].iloc[0])
-        rng = np.random.default_rng([seed, tree, node & 0x7FFFFFFFFFFFFFFF])
+        tree, node = int(pdf["_tree"].iloc[0]), int(pdf["_node"].iloc[0]) % (1 << 64)
         is_test = pdf["_is_test"].to_numpy()
         x = pdf[cols].to_numpy(dtype=float)
         y = pdf["_y"].to_numpy(dtype=float)
         train_idx = np.flatnonzero(~is_test)
         test_idx = np.flatnonzero(is_test)
         out_keys, out_p = [], []
-        stack = [(train_idx, test_idx)]
+        stack = [(node, train_idx, test_idx)]
         while stack:
-            tr, te = stack.pop()
+            node, tr, te = stack.pop()
             if len(te) == 0:
                 continue
             n = len(tr)
@@ -74,10 +92,11 @@ def _local_grower(cols: list[str], max_features: int, seed: int):
                 out_keys.append(pdf["_key"].to_numpy()[te])
                 out_p.append(np.full(len(te), ones / n))
                 continue
-            chosen = rng.permutation(varying)[:max_features]
+            varying = varying.tolist()
+            chosen = [f for _, f in sorted(zip(units(node, varying), varying))][:max_features]
             best = None
-            for f in chosen:
-                t = lo[f] + rng.random() * (hi[f] - lo[f])
+            for f, u in zip(chosen, units(node, [d + f for f in chosen])):
+                t = lo[f] + u * (hi[f] - lo[f])
                 left = xs[:, f] <= t
                 nl = left.sum()
                 nr = n - nl
@@ -94,8 +113,9 @@ def _local_grower(cols: list[str], max_features: int, seed: int):
                 continue
             _, f, t, left = best
             test_left = x[te, f] <= t
-            stack.append((tr[left], te[test_left]))
-            stack.append((tr[~left], te[~test_left]))
+            below, above = node_hashes(node, [-1, -2])
+            stack.append((below, tr[left], te[test_left]))
+            stack.append((above, tr[~left], te[~test_left]))
         if not out_keys:
             return pd.DataFrame({"_key": pd.Series([], dtype="int64"), "_tree": pd.Series([], dtype="int32"),
                                  "_p": pd.Series([], dtype="float64")})
@@ -108,8 +128,9 @@ def _local_grower(cols: list[str], max_features: int, seed: int):
 
 def extra_trees_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, key: str,
                        n_trees: int = 100, max_features: int = 2, seed: int = 42,
-                       local_rows: int = 2048, max_levels: int = 60) -> DataFrame:
+                       local_rows: int = 2048) -> DataFrame:
     """(key, score, prediction) of the test rows from an extra-trees forest."""
+    checkpoint_dir(train.sparkSession)
     d = len(cols)
     rows = (train.select(F.col(key).alias("_key"), *[F.col(c).cast("double").alias(c) for c in cols],
                          F.col(label).cast("double").alias("_y"), F.lit(False).alias("_is_test"))
@@ -118,23 +139,23 @@ def extra_trees_scores(train: DataFrame, test: DataFrame, cols: list[str], label
                                      F.lit(None).cast("double").alias("_y"),
                                      F.lit(True).alias("_is_test"))))
     state = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_tree")) \
-        .withColumn("_node", F.lit(1).cast("long")).checkpoint(eager=True)
+        .withColumn("_node", node_hash(F.lit(seed).cast("long"), F.col("_tree").cast("long"))).checkpoint(eager=True)
     finished = []
     local_parts = []
-    for level in range(max_levels + 1):
+    while True:
         trained = state.where(~F.col("_is_test"))
         stats = trained.groupBy("_tree", "_node").agg(
             F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_ones"),
             *[x for c in cols for x in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))])
         varying = F.array(*[F.when(F.col(f"_hi_{c}") > F.col(f"_lo_{c}"),
-                                   F.struct(_unit(F.lit(seed), "_tree", "_node", F.lit(j)).alias("p"),
+                                   F.struct(_unit("_node", F.lit(j).cast("long")).alias("p"),
                                             F.lit(j).alias("f")))
                             for j, c in enumerate(cols)])
         picks = F.slice(F.array_sort(F.filter(varying, lambda v: v.isNotNull())), 1, max_features)
         pure = (F.col("_n") < 2) | (F.col("_ones") == 0) | (F.col("_ones") == F.col("_n"))
         nodes = stats.withColumn("_picks", picks).withColumn(
             "_kind", F.when(pure | (F.size("_picks") == 0), F.lit("leaf"))
-            .when((F.col("_n") <= local_rows) | F.lit(level >= max_levels), F.lit("local"))
+            .when(F.col("_n") <= local_rows, F.lit("local"))
             .otherwise(F.lit("split"))).persist()
         # Leaves: every test row in them gets the node's class-1 share.
         leaves = nodes.where(F.col("_kind") == "leaf").select("_tree", "_node",
@@ -146,10 +167,10 @@ def extra_trees_scores(train: DataFrame, test: DataFrame, cols: list[str], label
         # Candidates: a threshold per picked feature, uniform in the node's range.
         cand = nodes.where(F.col("_kind") == "split")
         for i in range(max_features):
-            f = F.col("_picks")[i]["f"]
+            f = F.get("_picks", F.lit(i))["f"]
             lo = F.element_at(F.array(*[F.col(f"_lo_{c}") for c in cols]), f + 1)
             hi = F.element_at(F.array(*[F.col(f"_hi_{c}") for c in cols]), f + 1)
-            u = _unit(F.lit(seed), "_tree", "_node", f, F.lit("threshold"))
+            u = _unit("_node", (f + d).cast("long"))
             cand = cand.withColumn(f"_f{i}", f).withColumn(f"_t{i}", lo + u * (hi - lo))
         cand = cand.select("_tree", "_node", "_n", "_ones",
                            *[x for i in range(max_features) for x in (f"_f{i}", f"_t{i}")]).persist()
@@ -189,9 +210,9 @@ def extra_trees_scores(train: DataFrame, test: DataFrame, cols: list[str], label
         moves = splits.where(F.col("_best").isNotNull()).select(
             "_tree", "_node", F.col("_best.f").alias("_sf"), F.col("_best.t").alias("_st"))
         value = F.element_at(values, F.col("_sf") + 1)
-        child = F.col("_node") * 2 + F.when(value <= F.col("_st"), 0).otherwise(1)
+        child = node_hash("_node", F.when(value <= F.col("_st"), -1).otherwise(-2).cast("long"))
         state_next = (state.join(moves, ["_tree", "_node"])
-                      .withColumn("_node", child.cast("long")).drop("_sf", "_st")
+                      .withColumn("_node", child).drop("_sf", "_st")
                       .checkpoint(eager=True))
         nodes.unpersist()
         cand.unpersist()
@@ -201,7 +222,7 @@ def extra_trees_scores(train: DataFrame, test: DataFrame, cols: list[str], label
     for part in local_parts[1:]:
         local = local.unionByName(part)
     grown = local.groupBy("_tree", "_node").applyInPandas(
-        _local_grower(cols, max_features, seed), schema="_key long, _tree int, _p double")
+        _local_grower(cols, max_features), schema="_key long, _tree int, _p double")
     leaves = grown
     for part in finished:
         leaves = leaves.unionByName(part)
