@@ -238,7 +238,8 @@ def weighted_ensemble(spark: SparkSession, folder: str, budget_s: float = 120.0,
     (Caruana et al., 2004): each step adds the candidate that gives the best
     validation accuracy of the averaged probability, rated for all candidates
     in one aggregate. Returns the test rows with the ensemble's prediction
-    and score, and the member weights as name=weight pairs.
+    and score, and the member weights as name=weight pairs. Raises
+    ``TimeoutError`` if no candidate finishes in time.
     """
     import threading
     import time
@@ -276,10 +277,12 @@ def weighted_ensemble(spark: SparkSession, folder: str, budget_s: float = 120.0,
             finally:
                 timer.cancel()
                 sc.setLocalProperty("spark.jobGroup.id", None)
+        if not fitted:
+            raise TimeoutError(f"no candidate finished within {per_fit_s} s per fit and {budget_s} s in all")
         wide = wide.persist()
         names = list(fitted)
         counts = {m: 0 for m in names}
-        for _ in range(steps if names else 0):
+        for _ in range(steps):
             total = sum(counts.values())
             current = sum((F.col(f"p_{m}") * F.lit(float(c)) for m, c in counts.items() if c),
                           F.lit(0.0))
