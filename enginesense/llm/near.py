@@ -37,8 +37,10 @@ Batches = Iterator[pa.RecordBatch]
 
 # Signature values compared between two looks at the posterior.
 BATCH = 20
-# Members of a bucket that are compared pair by pair at a time.
+# Members of a bucket, and shingles of theirs, that are compared pair by pair
+# with as many others at a time.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     band = lambda b: F.xxhash64(b, F.substring(F.col("signature"), b * rows + 1, F.lit(rows)))
     dealt = signed.select(
         "id", "n_shingles",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("bucket"))
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("band", "bucket"))
     shared = (dealt.groupBy("bucket")
               .agg(F.count("id").alias("members"), F.min(F.struct("id", "n_shingles")).alias("pivot"))
               .where("members > 1"))
@@ -217,12 +219,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("pivot.id").alias("a"), F.col("pivot.n_shingles").alias("n_a"),
         F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))))
     groups = connected_components(links, scratch)
-    for pairs_of in (_pivot_pairs, lambda rows: _cross_pairs(
-            rows.join(signed.select("id", "signature"), "id"), percent, looks)):
+    for links_of in (lambda apart: confirmed(_pivot_pairs(apart)), lambda apart: scratch.save(_cross_links(
+            apart.join(signed.select("id", "signature"), "id"), sets, percent, rows, looks))):
         apart = _still_apart(members.where("members > 2"), groups, scratch)
         if apart.isEmpty():
             break
-        more = confirmed(pairs_of(apart))
+        more = links_of(apart).select("a", "b")
         if more.isEmpty():
             continue
         # A group's links to its smallest id stand for all links found so far.
@@ -238,13 +240,14 @@ def _still_apart(members: DataFrame, groups: DataFrame, scratch: Scratch) -> Dat
     """Members of buckets that span several groups, with each bucket's largest
     group and a pivot from it (``main``)."""
     placed = scratch.save(
-        members.select("bucket", "id", "n_shingles").join(groups, "id", "left")
+        members.select("bucket", "band", "id", "n_shingles").join(groups, "id", "left")
         .withColumn("team", F.coalesce("component_id", "id")).drop("component_id"))
     teams = placed.groupBy("bucket", "team").agg(
-        F.count("id").alias("size"),
+        F.count("id").alias("size"), F.sum("n_shingles").alias("shingles"),
         F.min(F.struct(F.xxhash64("bucket", "id").alias("h"), "id", "n_shingles")).alias("pick"))
     split = (teams.groupBy("bucket")
-             .agg(F.count("team").alias("teams"), F.sum("size").alias("members"), F.max(F.struct("size", "team", "pick")).alias("main"))
+             .agg(F.count("team").alias("teams"), F.sum("size").alias("members"), F.sum("shingles").alias("shingles"),
+                  F.max(F.struct("size", "team", "pick")).alias("main"))
              .where("teams > 1"))
     return scratch.save(placed.join(split, "bucket"))
 
@@ -256,37 +259,56 @@ def _pivot_pairs(apart: DataFrame) -> DataFrame:
         F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))
 
 
-def _cross_pairs(apart: DataFrame, percent: int, looks: list[tuple[int, int]]) -> DataFrame:
-    """Pairs of a bucket's members in different groups that their signatures allow.
+def _cross_links(apart: DataFrame, sets: DataFrame, percent: int, rows: int,
+                 looks: list[tuple[int, int]]) -> DataFrame:
+    """Links between a bucket's members in different groups.
 
     One side leaves out the bucket's largest group. Both are dealt into blocks
-    of about ``BLOCK`` members, so that a task compares two blocks at a time
-    whatever the bucket's size, and only the pairs that stay leave it.
+    of bounded size, and a task compares two blocks at a time whatever the
+    bucket's size: first their signatures, then the full sets of the members
+    that still have a possible partner. Only links leave it as rows. A pair
+    that shares several buckets is compared in the one of the first band.
     """
-    blocks = F.ceil(F.col("members") / BLOCK)
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
     mine, all_ = F.pmod(F.xxhash64("id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     in_main = F.col("team") == F.col("main.team")
-    row = [F.col("id"), F.col("n_shingles").alias("n"), "team", in_main.alias("in_main"), "signature"]
+    row = ["id", "band", F.col("n_shingles").alias("n"), "team", in_main.alias("in_main"), "signature"]
     few = apart.where(~in_main).select("bucket", mine.alias("i"), all_.alias("j"), F.lit(True).alias("few"), *row)
     every = apart.select("bucket", all_.alias("i"), mine.alias("j"), F.lit(False).alias("few"), *row)
-    parts = int(apart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, cell in rows.groupby("cell"):
-            a, b = cell[cell["few"]], cell[~cell["few"]]
-            if a.empty or b.empty:
-                continue
-            na, nb, ta, tb, ia, ib = (x[c].to_numpy() for c in ("n", "team", "id") for x in (a, b))
-            open_ = ((ta[:, None] != tb) & (b["in_main"].to_numpy() | (ia[:, None] < ib))
-                     & (100 * np.minimum(na[:, None], nb) >= percent * np.maximum(na[:, None], nb)))
-            i, j = np.nonzero(open_)
-            signs = [np.frombuffer(b"".join(x["signature"]), np.uint8).reshape(len(x), -1) for x in (a, b)]
-            stay = _alike(*signs, i, j, looks)
-            i, j = i[stay], j[stay]
-            found.append(pd.DataFrame({"a": ia[i], "n_a": na[i], "b": ib[j], "n_b": nb[j]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "n_a": [], "b": [], "n_b": []})
-
-    return (few.union(every).withColumn("cell", F.xxhash64("bucket", "i", "j"))
-            .groupBy(F.pmod("cell", F.lit(parts)).alias("part"))
-            .applyInPandas(compare, "a long, n_a long, b long, n_b long"))
+
+    def screen(cell: pd.DataFrame) -> pd.DataFrame:
+        """Members with possible partners, each pair listed with one of the two."""
+        a, b = cell[cell["few"]], cell[~cell["few"]]
+        if a.empty or b.empty:
+            return pd.DataFrame({"cell": [], "id": [], "partners": []}, dtype=object)
+        na, nb, ta, tb, ia, ib = (x[c].to_numpy() for c in ("n", "team", "id") for x in (a, b))
+        i, j = np.nonzero((ta[:, None] != tb) & (b["in_main"].to_numpy() | (ia[:, None] < ib))
+                          & (100 * np.minimum(na[:, None], nb) >= percent * np.maximum(na[:, None], nb)))
+        signs = [np.frombuffer(b"".join(x["signature"]), np.uint8).reshape(len(x), -1) for x in (a, b)]
+        stay = _alike(*signs, i, j, looks)
+        i, j = i[stay], j[stay]
+        before = int(cell["band"].iloc[0]) * rows
+        met = (signs[0][i, :before] == signs[1][j, :before]).reshape(len(i), before // rows, rows).all(2).any(1)
+        partners = pd.Series(ib[j[~met]]).groupby(ia[i[~met]]).agg(list)
+        others = np.setdiff1d(ib[j[~met]], partners.index)
+        return pd.DataFrame({"cell": cell["cell"].iloc[0], "id": [*partners.index, *others],
+                             "partners": [*partners, *([] for _ in others)]}, dtype=object)
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        """The listed pairs whose full sets are alike."""
+        found = {i: np.frombuffer(s, np.uint64) for i, s in zip(cell["id"], cell["shingles"])}
+        links = []
+        for a, partners in zip(cell["id"], cell["partners"]):
+            if len(partners):
+                one, others = found[a], [found[b] for b in partners]
+                sizes = np.array([len(x) for x in others])
+                theirs = np.concatenate(others)
+                shared = one[np.minimum(np.searchsorted(one, theirs), len(one) - 1)] == theirs
+                both = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+                alike = 100 * both >= percent * (len(one) + sizes - both)
+                links += [(a, b) for b in np.asarray(partners)[alike]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    possible = (few.union(every).withColumn("cell", F.xxhash64("bucket", "i", "j"))
+                .groupBy("cell").applyInPandas(screen, "cell long, id long, partners array<long>"))
+    return possible.join(sets, "id").groupBy("cell").applyInPandas(link, "a long, b long")
