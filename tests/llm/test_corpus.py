@@ -15,6 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from enginesense.llm import near
 from enginesense.llm.components import connected_components
 from enginesense.llm.lines import align, common_blocks, remove_common_lines
 from enginesense.llm.mixing import mix_sources, mixed_texts
@@ -83,6 +84,33 @@ def test_near_duplicates(docs, texts, width):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_links_across_blocks(spark, monkeypatch):
+    """A bucket of texts around the threshold, compared a few members at a time."""
+    monkeypatch.setattr(near, "BLOCK", 7)
+    draw = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    texts = {}
+    for i in range(40):
+        words = list(base)
+        for k in draw.sample(range(200), i % 5):
+            words[k] = f"x{i}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(w[k:k + 5]) for k in range(196)} for i, t in texts.items() for w in [t.split()]}
+    expected = {(a, b) for a in sets for b in sets
+                if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert 0 < len(expected) < 780
+
+    scratch = Scratch(spark, "blocks")
+    rows = spark.createDataFrame(list(texts.items()), "id long, text string")
+    signed = rows.mapInArrow(near._signer(5, 400, 7), "id long, n_shingles long, same binary, signature binary")
+    members = signed.select(F.lit(1).alias("bucket"), F.lit(0).alias("band"), "id", "n_shingles")
+    alone = rows.select("id", F.col("id").alias("component_id"))
+    apart = near._still_apart(members, alone, scratch).join(signed.select("id", "signature"), "id")
+    full = rows.mapInArrow(near._set_maker(5), "id long, shingles binary")
+    links = near._cross_links(apart, full, 80, 8, near._looks(400, 80, 1e-6)).collect()
+    assert sorted((min(r.a, r.b), max(r.a, r.b)) for r in links) == sorted(expected)
+
+
 def test_repeated_passages(docs, texts):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     seen = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
