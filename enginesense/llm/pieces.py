@@ -50,14 +50,12 @@ class PieceModel:
     def __init__(self, path: str, seed: int = 0, dropout: float = 0.0):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
-        self.bytes_of = {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) for i in ids if model.is_byte(i)}
-        self.id_of_byte = {b[0]: i for i, b in self.bytes_of.items()}
+        self.id_of_byte = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.id_of = {model.id_to_piece(i): i for i in plain}
         self.cost = {p: -model.get_score(i) for p, i in self.id_of.items()}
         if len(self.id_of_byte) < 256 or any(map(_CROSSING.search, self.id_of)):
             raise ValueError(f"{path} lacks byte pieces, or has pieces that reach across words")
-        self.bytes_of |= {i: p.replace(SPACE, " ").encode() for p, i in self.id_of.items()}
         self.seed, self.limit = seed, int(dropout * (1 << 32))
         self.literal = [self.id_of_byte[b] for b in SPACE.encode()]
         # The same as arrays: pieces of single characters, costs, and what pairs of pieces make.
@@ -241,11 +239,22 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                         f"{fields}, pieces array<int>"))
 
 
+@lru_cache(maxsize=4)
+def _piece_bytes(path: str) -> dict[int, bytes]:
+    """What each piece of a model stands for in UTF-8."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = {i: model.id_to_piece(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i))}
+    return {i: bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
+            for i, p in pieces.items()}
+
+
 def _decoder(path: str) -> Callable[[Batches], Batches]:
     def decode(batches: Batches) -> Batches:
-        table = _model(path).bytes_of
+        table = _piece_bytes(path)
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, p.as_py() or ()))[1:].decode() for p in batch.column("pieces")]
+            ids = (p.values.to_numpy().tolist() if p.is_valid else () for p in batch.column("pieces"))
+            texts = [b"".join(map(table.__getitem__, i))[1:].decode() for i in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
     return decode
