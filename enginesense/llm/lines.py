@@ -1,23 +1,23 @@
 """Removal of text that a document shares, line by line, with an earlier one.
 
-Two documents overlap if they share a line that is long enough to mean
-something. Instead of pairing all documents that share a line, each later
-document is paired with the first document that has it, so a line that a
-third of all documents share gives one pair per document. What several later
-documents share among themselves, but not with the first, has a first
-document of its own and gives pairs there.
-
-Each pair is aligned with patience diff on line hashes: lines that occur once
-in either document, in the same order in both, fix the alignment, and the
-parts between them are aligned the same way. Blocks of aligned lines are then
-deleted from the later document.
+A block is a run of lines that an earlier document holds just so, one after
+the other, and that has enough words to mean something. Every block is found,
+whichever earlier document holds it, in whatever order and how often.
+
+Blocks are not compared with each other. Each is covered by its shortest parts
+that still have enough words, at most two per line, and these are looked up by
+hash: a part goes if the first document that has it is an earlier one. So a
+line that a third of all documents share costs one row per document. The first
+document keeps its lines, so no text is lost from the corpus.
+
+``align`` and ``common_blocks`` compare two texts alone, in order, as a diff.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -100,25 +100,52 @@ def common_blocks(a: list[int], b: list[int], sizes: list[int], least: int) -> l
     return gone
 
 
-def _lines(batches: Batches) -> Batches:
-    for batch in batches:
-        for rows, texts in W.slices(batch, "text"):
-            lines = [[line.strip() for line in t.split(b"\n")] for t in texts]
-            hashes = [W.hash_words(x).view(np.int64) for x in lines]
-            sizes = [[len(line.split()) for line in x] for x in lines]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))],
-                ["id", "lines", "sizes"])
-
+def shortest_runs(sizes: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of lines that reach ``least`` words and are as short as can be.
 
-def _aligner(least: int):
-    def aligned(batches: Batches) -> Batches:
+    From each line on, and up to each line, there is one such run at most.
+    ``sizes`` has the words of all texts' lines, ``offsets`` where each text
+    starts, with the total at the end. The runs inside any longer run that
+    has ``least`` words cover it.
+    """
+    n = len(sizes)
+    words = np.concatenate([[0], np.cumsum(sizes)])
+    line, counts = np.arange(n), np.diff(offsets)
+    end = np.maximum(np.searchsorted(words, words[:-1] + least), line + 1)
+    start = np.minimum(np.searchsorted(words, words[1:] - least, side="right") - 1, line)
+    onward, upto = end <= np.repeat(offsets[1:], counts), start >= np.repeat(offsets[:-1], counts)
+    runs = np.unique(np.concatenate([line[onward] * (n + 1) + end[onward], start[upto] * (n + 1) + line[upto] + 1]))
+    return runs // (n + 1), runs % (n + 1)
+
+
+def _runs(least: int) -> Callable[[Batches], Batches]:
+    def runs(batches: Batches) -> Batches:
         for batch in batches:
-            earlier, later, sizes = (batch.column(c).to_pylist() for c in ("earlier", "lines", "sizes"))
-            gone = [common_blocks(a, b, n, least) for a, b, n in zip(earlier, later, sizes)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
-    return aligned
+            for rows, texts in W.slices(batch, "text"):
+                split = [t.split(b"\n") for t in texts]
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in split])])
+                lines = [line.strip() for x in split for line in x]
+                sizes = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
+                start, end = shortest_runs(sizes, offsets, least)
+                owner = W.text_of(start, offsets)
+                first = offsets[owner]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id").take(pa.array(owner)),
+                     pa.array(W.run_hashes(W.hash_words(lines), start, end).view(np.int64)),
+                     pa.array((start - first).astype(np.int32)), pa.array((end - first).astype(np.int32))],
+                    ["id", "run", "start", "end"])
+    return runs
+
+
+def _covered(batches: Batches) -> Batches:
+    """For each text, which of its lines lie in one of the runs."""
+    for batch in batches:
+        gone = []
+        for runs in batch.column("runs"):
+            start, end = (runs.values.field(c).to_numpy() for c in ("start", "end"))
+            edge = np.bincount(start, minlength=end.max() + 1) - np.bincount(end)
+            gone.append(np.cumsum(edge)[:-1] > 0)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(gone, pa.list_(pa.bool_()))], ["id", "gone"])
 
 
 def remove_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -127,9 +154,10 @@ def remove_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The document with the smaller id is the earlier one. Shared lines, and
     blocks of them, count from ``min_words`` words on; white space at a line's
-    ends doesn't matter. All columns come back, with the new text in place of
-    the old, and ``n_lines`` and ``n_removed_lines`` added (replacing input
-    columns of these names).
+    ends doesn't matter. A line that comes several times in a text goes each
+    time. All columns come back, with the new text in place of the old, and
+    ``n_lines`` and ``n_removed_lines`` added (replacing input columns of
+    these names).
 
     Texts without a shared line, NULL and empty ones included, are unchanged.
     Rows with a NULL id are neither changed nor compared. Rows that share an
@@ -137,24 +165,18 @@ def remove_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     scratch = Scratch(docs.sparkSession, "lines")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lined = scratch.save(texts.where("id is not null and text is not null").mapInArrow(
-        _lines, "id long, lines array<long>, sizes array<int>").dropDuplicates(["id"]))
-    long_lines = (lined.select("id", F.explode(F.arrays_zip("lines", "sizes")).alias("l"))
-                  .where(F.col("l.sizes") >= min_words).select("id", F.col("l.lines").alias("line")))
-    first = (long_lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    runs = scratch.save(texts.where("id is not null and text is not null").mapInArrow(
+        _runs(min_words), "id long, run long, start int, end int"))
+    first = (runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
              .where("first < last").drop("last"))
-    pairs = scratch.save(long_lines.join(first, "line").where("first < id").select("id", "first").distinct())
-    gone = (pairs.join(lined, "id")
-            .join(lined.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
-            .select("id", "lines", "sizes", "earlier")
-            .mapInArrow(_aligner(min_words), "id long, gone array<int>")
-            .where(F.size("gone") > 0)
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+    gone = (runs.join(first, "run").where("first < id")
+            .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+            .mapInArrow(_covered, "id long, gone array<boolean>"))
     gone = scratch.save(gone.select(F.col("id").alias("_id"), F.col("gone").alias("_gone")))
     lines = F.split(F.col(text_col), "\n")
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    left = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "\n")
     return (docs.join(gone, F.col(id_col).cast("long") == F.col("_id"), "left")
             .withColumns({text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left),
                           "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
-                          "n_removed_lines": F.coalesce(F.size("_gone"), F.lit(0))})
+                          "n_removed_lines": F.coalesce(F.size(F.filter("_gone", lambda g: g)), F.lit(0))})
             .drop("_id", "_gone"))

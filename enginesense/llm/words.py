@@ -75,6 +75,18 @@ def window_hashes(hashes: np.ndarray, width: int, step: int = STEPS[0]) -> np.nd
     return mix((sums[width:] - sums[:-width]) * np.cumprod(back))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = STEPS[0]) -> np.ndarray:
+    """Hash of each run of items from a start up to its end, of any lengths.
+
+    The polynomial of ``window_hashes``: equal runs give equal hashes anywhere.
+    """
+    powers, back = (np.full(len(hashes) + 1, x, np.uint64) for x in (step, pow(step, -1, 1 << 64)))
+    powers[0] = back[0] = 1
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.cumprod(powers)[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * np.cumprod(back)[starts])
+
+
 def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
     """Positions in the joined word list where a window of ``width`` words
     starts and ends inside one text."""

@@ -138,6 +138,25 @@ def test_common_lines(spark):
     assert {r.doc_id: r.n_removed_lines for r in got if r.n_removed_lines} == {2: 2, 3: 1}
 
 
+def test_lines_of_any_earlier_text(spark):
+    """Every shared block goes, whichever earlier text has it, against a search of all of them."""
+    draw = random.Random(5)
+    pool = ["", "one", "two words", "a line of words", "another line of words", "three more words"]
+    lines = [["a", pool[3]], [pool[3], "b", pool[3]], [pool[3], "c", pool[3]]]
+    lines += [[draw.choice([*pool, f"own line {i} {k}", f"own{i}"]) for k in range(draw.randrange(1, 12))]
+              for i in range(60)]
+    left = {}
+    for i, mine in enumerate(lines):
+        earlier = {tuple(x[a:b]) for x in lines[:i] for a in range(len(x)) for b in range(a + 1, len(x) + 1)}
+        gone = {k for a in range(len(mine)) for b in range(a + 1, len(mine) + 1) for k in range(a, b)
+                if len(" ".join(mine[a:b]).split()) >= 3 and tuple(mine[a:b]) in earlier}
+        left[i] = ("\n".join(x for k, x in enumerate(mine) if k not in gone), len(gone))
+    assert left[2] == ("c", 2)
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    got = remove_common_lines(rows.repartition(3)).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == left
+
+
 def test_monotone_trees():
     x = np.random.default_rng(1).uniform(size=(600, 2))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.8)).astype(float)
