@@ -46,12 +46,12 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents, as many from each source as its weight asks for."""
     mixed = mixed_texts(docs, block_words=1024)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS, "slot")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as token pieces under merge-dropout."""
-    return encode_pieces(docs, piece_model_path()).select("doc_id", "source", "n_chars", "pieces")
+    """The mix as token pieces under merge-dropout, drawn anew where the mix repeats a text."""
+    return encode_pieces(docs, piece_model_path(), use_cols=("slot",)).select("doc_id", "source", "n_chars", "pieces")
 
 
 STAGES = [

@@ -2,9 +2,14 @@
 
 Works on merge-type (BPE) models with byte fallback. A word's characters are
 merged pair by pair in the order of the pieces' scores, from an agenda; with
-dropout, each candidate merge is skipped if a keyed hash says so, which gives
-the same word different pieces in different places. The hash depends only on
-the seed, the place and the candidate, so a rerun gives the same pieces.
+dropout, each candidate merge is skipped with a fixed probability, which gives
+the same word different pieces in different places. Every place of every text
+has draws of its own, hashed from the seed, the text's keys and the place, so a
+rerun gives the same pieces.
+
+What a word becomes depends only on which of its candidates, counted as they
+come up, are skipped. So the draws are the gaps between skips, and places where
+a word skips the same candidates share one encoding.
 """
 
 from __future__ import annotations
@@ -56,7 +61,8 @@ class PieceModel:
         self.cost = {p: -model.get_score(i) for p, i in self.id_of.items()}
         if len(self.id_of_byte) < 256 or any(map(_CROSSING.search, self.id_of)):
             raise ValueError(f"{path} lacks byte pieces, or has pieces that reach across words")
-        self.seed, self.limit = seed, int(dropout * (1 << 32))
+        self.seed, self.dropout = seed, dropout
+        self.log_merged = np.log1p(-dropout) if dropout < 1 else -np.inf
         self.literal = [self.id_of_byte[b] for b in SPACE.encode()]
         # The same as arrays: pieces of single characters, costs, and what pairs of pieces make.
         self.size = model.get_piece_size()
@@ -74,27 +80,40 @@ class PieceModel:
         self.pairs = np.array(sorted(pairs), kind)
         self.made = np.array([pairs[p] for p in self.pairs.tolist()], kind)
 
-    @staticmethod
-    def keyed(key, start, middle, end):
-        """Hash of a candidate merge of characters start:middle and middle:end.
+    def gap(self, key, n: int):
+        """How many candidates are merged between a place's skips ``n - 1`` and ``n``.
 
-        Takes Python integers or arrays of unsigned 64-bit ones.
+        Takes a Python integer or an array of unsigned 64-bit ones as the key.
         """
-        h = (key * 0x9E3779B97F4A7C15 + (start << 40 ^ middle << 20 ^ end)) & _WORD
+        h = (key * 0x9E3779B97F4A7C15 + (self.seed << 16 ^ n)) & _WORD
         h = (h ^ h >> 30) * 0xBF58476D1CE4E5B9 & _WORD
         h = (h ^ h >> 27) * 0x94D049BB133111EB & _WORD
-        return h >> 32
-
-    def encode_part(self, part: str, variant: int = 0) -> list[int]:
-        """Piece ids of one part of a text."""
-        n, cost, key = len(part), self.cost, self.seed << 16 ^ variant
+        # With 32 bits no logarithm comes so close to a whole number that rounding matters.
+        return np.floor(np.log(((h >> 32) + 1) / (1 << 32)) / self.log_merged)
+
+    def encode_part(self, part: str, key: int = 0) -> list[int]:
+        """Piece ids of one part of a text, with the skips that the key draws."""
+        return self._encode(part, key if self.dropout else None)[0]
+
+    def _encode(self, part: str, key: int | None) -> tuple[list[int], int]:
+        """Piece ids of a part, and how many candidates came up; no key means no skips."""
+        if part == LITERAL:
+            return self.literal, 0
+        n, cost = len(part), self.cost
         end = list(range(1, n + 1))
         before = list(range(-1, n - 1))
         agenda = [(cost[p], i, i + 1, i + 2) for i in range(n - 1) if (p := part[i:i + 2]) in cost]
         heapify(agenda)
+        seen = skips = 0
+        skip = np.inf if key is None else self.gap(key, 0)
         while agenda:
             _, i, j, k = heappop(agenda)
-            if end[i] != j or j >= n or end[j] != k or (self.limit and self.keyed(key, i, j, k) < self.limit):
+            if end[i] != j or j >= n or end[j] != k:
+                continue
+            seen += 1
+            if seen > skip:
+                skips += 1
+                skip = seen + self.gap(key, skips)
                 continue
             end[i], end[j] = k, 0
             if k < n:
@@ -108,7 +127,7 @@ class PieceModel:
             piece = self.id_of.get(part[i:end[i]])
             ids += [piece] if piece is not None else [self.id_of_byte[b] for b in part[i].encode()]
             i = end[i]
-        return ids
+        return ids, seen
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Piece that two pieces make, or -1; -1 stands for no piece."""
@@ -116,9 +135,12 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.made[at], -1)
 
-    def _encode_short(self, symbols: np.ndarray, variants: np.ndarray) -> np.ndarray:
+    def _encode_short(self, symbols: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge many short parts at a time, each row as ``encode_part`` does it.
 
+        A row of ``skips`` has the numbers of the candidates to skip. Returns
+        the pieces, and how many candidates came up.
+
         A row holds the pieces of a part's characters, then -1, at least twice.
         Its row of ``cost`` is the agenda: the cost of merging the symbol that
         starts there with the next one, infinite where that can't be.
@@ -130,18 +152,19 @@ class PieceModel:
         made[:, :-1] = self._merged(symbols[:, :-1], symbols[:, 1:])
         cost = self.cost_of[made]
         symbols, made = symbols.ravel(), made.ravel()
-        row = np.arange(n)
-        keys = np.uint64(self.seed << 16) ^ variants.astype(np.uint64)
+        row, seen = np.arange(n), np.zeros(n, np.int64)
         while len(row):
             i = cost[row].argmin(1)
             base = row * width
             flat = cost.reshape(-1)
             going = flat[base + i] < np.inf
             row, base, i = row[going], base[going], i[going]
+            number = seen[row]
+            seen[row] += 1
             j = end[base + i]
             k = end[base + j]
-            if self.limit:
-                skipped = self.keyed(keys[row], *(x.astype(np.uint64) for x in (i, j, k))) < self.limit
+            if skips.shape[1]:
+                skipped = (skips[row] == number[:, None]).any(1)
                 flat[(base + i)[skipped]] = np.inf
                 base, i, j, k = (x[~skipped] for x in (base, i, j, k))
             at, after = base + i, base + k
@@ -153,30 +176,85 @@ class PieceModel:
             for first, pair in ((at, (piece, symbols[after])), (ahead, (symbols[ahead], piece))):
                 made[first] = self._merged(*pair)
                 flat[first] = self.cost_of[made[first]]
-        return symbols.reshape(n, width)
+        return symbols.reshape(n, width), seen
+
+    def _encode_cases(self, parts: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of short parts in a row, their counts, and how many candidates came up.
 
-    def encode_parts(self, parts: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of many parts, joined, and the number of each part's ids."""
+        The last is -1 for parts that are not short or need byte pieces; these get no pieces.
+        """
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        slow = [np.flatnonzero(lengths > SHORT[-1])]
+        counts, seen = np.zeros(len(parts), np.int64), np.full(len(parts), -1)
+        order, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for least, most in zip((0, *SHORT), SHORT):
             rows = np.flatnonzero((lengths > least) & (lengths <= most))
             for chunk in np.array_split(rows, len(rows) // 20_000 + 1):
-                points = np.array([parts[i] for i in chunk], f"U{most}").view(np.uint32).reshape(-1, most)
+                points = parts[chunk].astype(f"U{most}").view(np.uint32).reshape(-1, most)
                 inside = np.arange(most) < lengths[chunk, None]
                 symbols = np.where(inside, self.id_of_point[points], self.id_of_point.dtype.type(-1))
                 plain = ((symbols >= 0) == inside).all(1)
-                slow.append(chunk[~plain])
-                ids = self._encode_short(np.pad(symbols[plain], ((0, 0), (0, 2)), constant_values=-1),
-                                         variants[chunk[plain]])
-                found.append((chunk[plain], (ids >= 0).sum(1), ids[ids >= 0]))
-        for i in np.concatenate(slow):
-            ids = self.encode_part(parts[i], int(variants[i])) if parts[i] != LITERAL else self.literal
-            found.append((np.array([i]), np.array([len(ids)]), np.array(ids)))
-        order, counts, ids = (np.concatenate(x) for x in zip(*found))
+                chunk = chunk[plain]
+                ids, seen[chunk] = self._encode_short(
+                    np.pad(symbols[plain], ((0, 0), (0, 2)), constant_values=-1), skips[chunk])
+                counts[chunk] = (ids >= 0).sum(1)
+                order.append(chunk)
+                found.append(ids[ids >= 0])
+        order = np.concatenate(order)
         back = np.argsort(order)
-        return ragged_take(ids, counts, back), counts[back]
+        return ragged_take(np.concatenate(found), counts[order], back), counts, seen
+
+    def encode_parts(self, parts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of many parts, joined, and the number of each part's ids.
+
+        Each part gets what ``encode_part`` makes of it and its key. All parts
+        start without skips; those that have one before their candidates end
+        go on to the next round, which encodes each case of a part and its
+        skips so far once.
+        """
+        keys = keys.astype(np.uint64)
+        case, words = pd.factorize(np.array([*parts, None], object)[:-1])
+        skips = np.empty((len(words), 0), np.int64)
+        open_, at = np.arange(len(parts)), np.empty(len(parts), np.int64)
+        skip = self.gap(keys, 0) if self.dropout else np.full(len(parts), np.inf)
+        ids, counts, total = [], [], 0
+
+        def add(new_ids: np.ndarray, new_counts: np.ndarray) -> int:
+            nonlocal total
+            ids.append(new_ids)
+            counts.append(new_counts)
+            total += len(new_counts)
+            return total - len(new_counts)
+
+        while len(open_):
+            new_ids, new_counts, seen = self._encode_cases(words, skips)
+            first = add(new_ids, new_counts)
+            alone = seen[case] < 0
+            if alone.any():
+                # These come in the first round only.
+                usual = {c: self._encode(words[c], None) for c in np.flatnonzero(seen < 0)}
+                start = add(np.array([x for i, _ in usual.values() for x in i], np.int64),
+                            np.array([len(i) for i, _ in usual.values()]))
+                place = {c: start + k for k, c in enumerate(usual)}
+                varied = []
+                for u in np.flatnonzero(alone):
+                    if skip[u] >= usual[case[u]][1]:
+                        at[u] = place[case[u]]
+                    else:
+                        at[u] = total + len(varied)
+                        varied.append(self._encode(words[case[u]], int(keys[u]))[0])
+                add(np.array([x for i in varied for x in i], np.int64), np.array([len(i) for i in varied], np.int64))
+            done = ~alone & (skip >= seen[case])
+            at[open_[done]] = first + case[done]
+            going = ~alone & ~done
+            open_, case, skip = open_[going], case[going], skip[going].astype(np.int64)
+            most = int(seen.max(initial=0)) + 1
+            case, cases = pd.factorize(case * most + skip)
+            words, skips = words[cases // most], np.column_stack([skips[cases // most], cases % most])
+            skip = skip + 1 + self.gap(keys[open_], skips.shape[1])
+        if not ids:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        counts = np.concatenate(counts)
+        return ragged_take(np.concatenate(ids), counts, at), counts[at]
 
 
 @lru_cache(maxsize=4)
@@ -201,7 +279,7 @@ def split_parts(text: str) -> list[str]:
     return parts
 
 
-def _encoder(path: str, dropout: float, variants: int, seed: int) -> Callable[[Batches], Batches]:
+def _encoder(path: str, dropout: float, seed: int) -> Callable[[Batches], Batches]:
     def encode(batches: Batches) -> Batches:
         model = _model(path, seed, dropout)
         for batch in batches:
@@ -210,33 +288,30 @@ def _encoder(path: str, dropout: float, variants: int, seed: int) -> Callable[[B
                 n = np.fromiter(map(len, split), np.int64, len(split))
                 first = np.cumsum(n) - n
                 keys = np.repeat(rows.column("_key").to_numpy().view(np.uint64) - first.astype(np.uint64), n)
-                places = W.mix(np.arange(n.sum(), dtype=np.uint64) + keys) % np.uint64(variants)
-                codes, distinct = pd.factorize(np.array([p for x in split for p in x], object))
-                uses, cases = pd.factorize(codes * variants + places.astype(np.int64))
-                ids, counts = model.encode_parts([distinct[c] for c in cases // variants], cases % variants)
-                ends = np.concatenate([[0], np.cumsum(counts[uses])])[np.concatenate([[0], np.cumsum(n)])]
-                pieces = pa.ListArray.from_arrays(
-                    ends.astype(np.int32), ragged_take(ids, counts, uses).astype(np.int32))
+                ids, counts = model.encode_parts([p for x in split for p in x],
+                                                 np.arange(n.sum(), dtype=np.uint64) + keys)
+                ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(n)])]
+                pieces = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
                 names = [c for c in rows.schema.names if c not in ("_text", "_key")]
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), pieces], [*names, "pieces"])
     return encode
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", *,
-                  dropout: float = 0.1, variants: int = 8, seed: int = 7) -> DataFrame:
+                  use_cols: tuple[str, ...] = (), dropout: float = 0.1, seed: int = 7) -> DataFrame:
     """Add ``pieces``, the text's piece ids, to all columns.
 
     With ``dropout`` 0 the ids are the model's usual ones. Otherwise each
-    place of a text, known by id and position, draws one of ``variants``
-    segmentations of its word, so that frequent words are encoded once per
-    variant. NULL and empty texts have no pieces; rows with equal ids and
-    texts get equal pieces. An input column ``pieces`` is replaced.
+    candidate merge is skipped with this probability, drawn anew for each
+    place of each text. A text is known by its id and ``use_cols``, which
+    tell apart several uses of one document. NULL and empty texts have no
+    pieces; rows equal in these columns and the text get equal pieces. An
+    input column ``pieces`` is replaced.
     """
     docs = docs.drop("pieces")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return (docs.withColumns({"_text": F.col(text_col), "_key": F.xxhash64(F.lit(seed), id_col)})
-            .mapInArrow(_encoder(model_path, dropout, variants if dropout else 1, seed),
-                        f"{fields}, pieces array<int>"))
+    return (docs.withColumns({"_text": F.col(text_col), "_key": F.xxhash64(F.lit(seed), id_col, *use_cols)})
+            .mapInArrow(_encoder(model_path, dropout, seed), f"{fields}, pieces array<int>"))
 
 
 @lru_cache(maxsize=4)

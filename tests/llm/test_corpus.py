@@ -217,6 +217,22 @@ def test_pieces(docs, texts):
     assert ids.tolist() == [x for a in alone for x in a] and counts.tolist() == [len(a) for a in alone]
 
 
+def test_dropout_at_every_place(spark):
+    """Each place draws its own skips, so a word's pieces vary as often as its merges allow."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = PieceModel(path, 7, 0.1)
+    ids, counts = model.encode_parts(["▁th"] * 20_000 + ["▁international"] * 20_000, np.arange(40_000))
+    first = np.cumsum(counts) - counts
+    usual = len(PieceModel(path).encode_part("▁th"))
+    # Two merges make this word; the first is skipped in a tenth of all places.
+    assert usual == 1 and 0.09 < (counts[:20_000] > 1).mean() < 0.2
+    assert len({tuple(ids[a:a + n]) for a, n in zip(first[20_000:], counts[20_000:])}) > 50
+    rows = spark.createDataFrame([(1, "international " * 40, k) for k in range(12)], "doc_id long, text string, slot int")
+    uses = encode_pieces(rows, path, use_cols=("slot",)).collect()
+    assert len({tuple(r.pieces) for r in uses}) == 12
+    assert len({tuple(r.pieces) for r in encode_pieces(rows, path).collect()}) == 1
+
+
 @pytest.mark.parametrize("block_bytes", [2, 6, 64, 1 << 20])
 def test_token_counts(spark, tmp_dir, block_bytes):
     files = {"a": [1, 2, 0, 0, 3, 0], "b": [4] * 30 + [0, 5, 5], "c": []}
