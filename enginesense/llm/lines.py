@@ -31,20 +31,28 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int], minor: set[int]) -> list[tuple[int, int]]:
-    """Longest run of lines, unique on both sides of the box, in the same order."""
+    """Longest run of common lines of the box in the same order.
+
+    Lines that are unique on both sides fix the order. Where there are none,
+    all common lines do, those in ``minor`` only if there are no others.
+    """
     a0, a1, b0, b1 = box
     in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-    place = {x: j for j, x in enumerate(b[b0:b1], b0) if in_b[x] == 1 == in_a[x] and x not in minor}
+    common = in_a.keys() & in_b.keys()
+    fixed = {x for x in common - minor if in_a[x] == 1 == in_b[x]} or common - minor or common
+    places: dict[int, list[int]] = {}
+    for j in range(b1 - 1, b0 - 1, -1):
+        if b[j] in fixed:
+            places.setdefault(b[j], []).append(j)
     tails: list[int] = []
     last: list[tuple[int, int]] = []
     before: dict[tuple[int, int], tuple[int, int] | None] = {}
     for i in range(a0, a1):
-        j = place.get(a[i])
-        if j is None:
-            continue
-        k = bisect_left(tails, j)
-        before[i, j] = last[k - 1] if k else None
-        tails[k:k + 1], last[k:k + 1] = [j], [(i, j)]
+        # From the last place to the first, so that a line of ``a`` is used once.
+        for j in places.get(a[i], ()):
+            k = bisect_left(tails, j)
+            before[i, j] = last[k - 1] if k else None
+            tails[k:k + 1], last[k:k + 1] = [j], [(i, j)]
     run = []
     at = last[-1] if last else None
     while at:
@@ -56,7 +64,7 @@ def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int], minor:
 def align(a: list[int], b: list[int], minor: set[int] = frozenset()) -> list[tuple[int, int]]:
     """Patience alignment of two lists of line hashes: matched positions, in order.
 
-    Lines in ``minor`` match only next to other matches; they never fix the order.
+    Lines in ``minor`` fix the order only where no other lines are common.
     """
     matched: list[tuple[int, int]] = []
     boxes = [(0, len(a), 0, len(b))]

@@ -138,6 +138,17 @@ def test_common_lines(spark):
     assert {r.doc_id: r.n_removed_lines for r in got if r.n_removed_lines} == {2: 2, 3: 1}
 
 
+def test_repeated_and_short_lines(spark):
+    """Shared lines that come twice in both texts, and a list of short lines."""
+    assert align([1, 7, 2, 7, 3], [4, 7, 5, 7, 6]) == [(1, 1), (3, 3)]
+    assert common_blocks([1, 7, 8, 2, 7, 8], [7, 8, 3, 7, 8, 4], [1] * 6, 2) == [0, 1, 3, 4]
+    twice, menu = "a line of words", "soup\nfresh bread\ntea"
+    rows = [(1, f"p\n{twice}\nq\n{twice}\nr"), (2, f"s\n{twice}\nt\n{twice}\nu"),
+            (3, f"monday\n{menu}\nend"), (4, f"friday\n{menu}\nclosed")]
+    got = remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "s\nt\nu", 3: rows[2][1], 4: "friday\nclosed"}
+
+
 def test_lines_of_any_earlier_text(spark):
     """Every shared block goes, whichever earlier text has it, against a search of all of them."""
     draw = random.Random(5)
