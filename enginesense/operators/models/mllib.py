@@ -3,7 +3,8 @@
 MLlib estimators take one vector column; these wrappers assemble the named
 feature columns, fit the MLlib estimator (whose training is distributed by
 MLlib itself) and expose ``prediction`` (int) and ``score`` (the probability
-of class 1).
+of class 1). Trees choose their splits among up to ``max_bins`` - 1 cut points
+per feature.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ class VectorClassifierModel(Model):
                 .drop(_VEC, "_prediction", "_probability", "_raw"))
 
 
-def decision_tree(cols, label, max_depth=30, seed=42, max_bins=32):
+def decision_tree(cols, label, max_depth=30, seed=42, max_bins=256):
     """A single Gini tree (MLlib caps the depth at 30)."""
     return VectorClassifier(DecisionTreeClassifier(maxDepth=min(max_depth, 30), maxBins=max_bins,
                                                    impurity="gini", seed=seed, cacheNodeIds=True,
@@ -73,7 +74,7 @@ def decision_tree(cols, label, max_depth=30, seed=42, max_bins=32):
 
 
 def random_forest(cols, label, n_estimators=100, max_depth=30, min_samples_leaf=1, seed=42,
-                  max_features="2", bootstrap=True, max_bins=32):
+                  max_features="2", bootstrap=True, max_bins=256):
     """Bagged Gini trees with a random feature subset per split."""
     return VectorClassifier(RandomForestClassifier(
         numTrees=n_estimators, maxDepth=min(max_depth, 30), minInstancesPerNode=min_samples_leaf,
@@ -83,7 +84,7 @@ def random_forest(cols, label, n_estimators=100, max_depth=30, min_samples_leaf=
 
 
 def gradient_boosting(cols, label, n_estimators=100, learning_rate=0.1, num_leaves=31,
-                      max_depth=None, seed=42, max_bins=32):
+                      max_depth=None, seed=42, max_bins=256):
     """Gradient-boosted trees on log loss, as deep as the leaf cap always allows."""
     depth = max(num_leaves, 2).bit_length() - 1
     if max_depth is not None and max_depth > 0:
