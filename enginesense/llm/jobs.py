@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enginesense.llm.alignment import align_tokens, count_links, spelled_groups
 from enginesense.llm.lines import remove_common_lines
 from enginesense.llm.mixing import mix_sources
 from enginesense.llm.near import near_duplicates
@@ -15,11 +16,17 @@ from enginesense.llm.quality import COUNTS, fit_quality, judge_quality
 from enginesense.llm.scratch import Scratch
 from enginesense.llm.sharding import shard_of, shuffled_shards
 from enginesense.llm.substrings import remove_repeats
+from enginesense.llm.urls import judge_urls
 from enginesense.llm.vectors import top_inner_products
 from enginesense.llm.warc import read_archives, write_archives
 from enginesense.sources import read_table
 
 
+# Sites and parts of sites whose pages are wanted or not.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+
+
 def piece_model_path() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -91,3 +98,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def accepted_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is accepted: by a rule, or by how it is spelled."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE's tokens of each document line up with a SentencePiece model's."""
+    byte_model_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    aligned = align_tokens(read_table(spark, folder, "documents"), byte_model_path, piece_model_path())
+    spelled = F.when(F.col("n_a") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    n_groups = F.size(F.filter("marks", lambda m: m == 2)).cast("long")
+    counted = count_links(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"),
+                                         spelled.alias("groups_sha256"), "tokens", "marks"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -21,14 +21,15 @@ SLICE_BYTES = 4 << 20
 STEPS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
-def slices(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each.
+def slices(batch: pa.RecordBatch, text_col: str,
+           size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each.
 
     Yields the rows and their texts in UTF-8; a NULL text counts as empty.
     """
     texts = batch.column(text_col).cast(pa.binary()).fill_null(b"")
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    group = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    group = (np.cumsum(sizes) - sizes) // size
     edges = np.flatnonzero(np.diff(group)) + 1
     for start, end in zip([0, *edges], [*edges, len(texts)]):
         if end > start:
