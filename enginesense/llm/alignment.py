@@ -15,28 +15,31 @@ So what is shuffled are pairs per block, not the links of each document.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from enginesense.llm import words as W
 from enginesense.llm.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
+Shorten = Callable[[bytes], str]
 
 # Texts are tokenized in slices of about this many bytes.
-SLICE_BYTES = 1 << 19
-# A block of documents has about this many tokens.
-BLOCK_TOKENS = 4 << 20
-# What ends with a token: nothing, the first side of a group, or the group.
-WITHIN, SIDE, GROUP = 0, 1, 2
+SLICE_BYTES = 1 << 18
+# A block of documents has about this many different links.
+BLOCK_LINKS = 1 << 20
+# How byte-level vocabularies cut a text before they merge bytes.
+CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -48,26 +51,37 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class ByteTokens:
-    """A byte-level BPE from a ``tokenizers`` file; encodes a text behind a space."""
+    """A byte-level BPE from a ``tokenizers`` file; encodes a text behind a space.
+
+    Strings of special tokens inside a text are plain text. Every byte has a
+    token, so a text always comes back whole.
+    """
+
+    lossless = True
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        # Strings of special tokens inside a text are plain text.
-        self.tokenizer.encode_special_tokens = True
-        byte = _byte_of_character()
-        special = self.tokenizer.get_added_tokens_decoder()
-        vocabulary = self.tokenizer.get_vocab()
+        with open(path, encoding="utf-8") as f:
+            stated = json.load(f)
+        special = {t["content"] for t in stated["added_tokens"]}
+        vocabulary, byte = stated["model"]["vocab"], _byte_of_character()
+        made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in stated["model"]["merges"]]
+        if made != sorted(made) or stated["pre_tokenizer"]["type"] != "ByteLevel" or stated["normalizer"]:
+            raise ValueError(f"{path} is not a plain byte-level BPE with ids in the order of its merges")
+        ids = {bytes(map(byte.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+        self.encoding = tiktoken.Encoding(path, pat_str=CUTS, mergeable_ranks=ids, special_tokens={})
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes[i] = token.encode() if i in special else bytes(map(byte.__getitem__, token))
+        for token, i in ids.items():
+            self.bytes[i] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(f" {t}") for t in texts]
 
 
 class PieceTokens:
     """A SentencePiece model, which puts a space in front of a text itself."""
 
+    lossless = False
+
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
@@ -78,17 +92,10 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-@lru_cache(maxsize=4)
-def _tokens(path: str) -> tuple[ByteTokens | PieceTokens, np.ndarray]:
-    """The tokenizer of a file, and the bytes in each of its tokens."""
-    tokens = ByteTokens(path) if path.endswith(".json") else PieceTokens(path)
-    return tokens, np.array([len(b) for b in tokens.bytes])
-
-
 def _side(ids: list[list[int]], sizes: np.ndarray) -> pd.DataFrame:
     """Tokens with their document and their place in the joined texts."""
     doc = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
-    token = np.fromiter((t for i in ids for t in i), np.int64, len(doc))
+    token = np.fromiter(chain.from_iterable(ids), np.int64, len(doc))
     end = np.cumsum(sizes[token])
     return pd.DataFrame({"doc": doc, "token": token, "start": end - sizes[token], "end": end, "at": np.arange(len(doc))})
 
@@ -111,123 +118,110 @@ def closing_tokens(first: pd.DataFrame, second: pd.DataFrame) -> tuple[np.ndarra
     return closing
 
 
-def _laid_out(first: pd.DataFrame, second: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids group by group, first side first, and what ends with each."""
-    ends_a, ends_b = closing_tokens(first, second)
-    group_a, group_b = (np.cumsum(e) - e for e in (ends_a, ends_b))
-    n_a, n_b = (np.bincount(g, minlength=int(ends_a.sum())) for g in (group_a, group_b))
-    place_a = np.arange(len(first)) + (np.cumsum(n_b) - n_b)[group_a]
-    place_b = np.arange(len(second)) + np.cumsum(n_a)[group_b]
-    tokens, marks = np.empty(len(first) + len(second), np.int32), np.empty(len(first) + len(second), np.int8)
-    tokens[place_a], tokens[place_b] = first["token"], second["token"]
-    marks[place_a], marks[place_b] = np.where(ends_a, SIDE, WITHIN), np.where(ends_b, GROUP, WITHIN)
-    return tokens, marks
-
-
-def _aligner(first_path: str, second_path: str) -> Callable[[Batches], Batches]:
-    def align(batches: Batches) -> Batches:
-        sides = [_tokens(p) for p in (first_path, second_path)]
-        for batch in batches:
-            for rows, texts in W.slices(batch, "text", SLICE_BYTES):
-                spelled = [t.decode() for t in texts]
-                encoded = [side.encode(spelled) for side, _ in sides]
-                for k, text in enumerate(texts):
-                    whole = b" " + text
-                    if not text or any(b"".join(map(side.bytes.__getitem__, ids[k])) != whole
-                                       for (side, _), ids in zip(sides, encoded)):
-                        for ids in encoded:
-                            ids[k] = []
-                first, second = (_side(ids, sizes) for ids, (_, sizes) in zip(encoded, sides))
-                tokens, marks = _laid_out(first, second)
-                n_a, n_b = (np.array([len(i) for i in ids], np.int64) for ids in encoded)
-                edges = pa.array(np.concatenate([[0], np.cumsum(n_a + n_b)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array(n_a), pa.array(n_b),
-                     pa.ListArray.from_arrays(edges, pa.array(tokens)), pa.ListArray.from_arrays(edges, pa.array(marks))],
-                    ["id", "n_a", "n_b", "tokens", "marks"])
-    return align
-
-
-def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Group the tokens of two tokenizers where they stand for the same bytes.
-
-    A file that ends in ``.json`` is a byte-level BPE for ``tokenizers``, any
-    other a SentencePiece model. Returns a row per row of ``docs``: the id, the
-    numbers of tokens ``n_a`` and ``n_b``, and ``tokens``, the ids group by
-    group, those of the first tokenizer first. ``marks`` tells for each whether
-    it ends its side of the group (1), the group (2) or neither (0).
-
-    Texts that are NULL or empty, or that a tokenizer doesn't give back byte by
-    byte, have no tokens. Ids may be NULL or repeat. Texts may be of any
-    length; a single one has to fit a task's memory about 100 times.
-    """
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(_aligner(first_path, second_path), f"id {dict(docs.dtypes)[id_col]}, n_a long, n_b long, "
-                                                           "tokens array<int>, marks array<tinyint>")
-            .withColumnRenamed("id", id_col))
-
-
-def spelled_groups() -> F.Column:
-    """The groups of ``align_tokens`` as text, such as ``a1,a2|b1;a3|b2,b3``."""
-    signs = F.array(*map(F.lit, ",|;"))
-    parts = F.zip_with("tokens", "marks", lambda t, m: F.concat(t.cast("string"), F.get(signs, m.cast("int"))))
-    return F.rtrim(F.array_join(parts, ""), F.lit(";"))
-
-
-def _links(tokens: np.ndarray, marks: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, id pair and number of links of all linked ids of a group.
+def _links(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray],
+           doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, id pair and number of the links of all groups; ``doc`` has each group's document.
 
-    A pair is one number, the first id times 2^32 plus the second. Equal ids
-    of a side are counted first, so that a long group gives few rows.
+    A pair is one number, the first id times 2^32 plus the second. In groups
+    with several tokens, equal ids of a side are counted first, so that a long
+    group gives few rows.
     """
-    side_ends, group_ends = marks == SIDE, marks == GROUP
-    group = np.cumsum(group_ends) - group_ends
-    second = np.cumsum(side_ends) - side_ends > group
+    n_a, n_b = (np.bincount(g, minlength=len(doc)) for g in groups)
+    single = (n_a == 1) & (n_b == 1)
+    found = [(doc[single], ids[0][single[groups[0]]] << 32 | ids[1][single[groups[1]]], np.ones(single.sum(), np.int64))]
     sides = []
-    for chosen in (~second, second):
-        keys, counts = np.unique(group[chosen] << 32 | tokens[chosen], return_counts=True)
-        sides.append((keys >> 32, keys & 0xFFFFFFFF, counts, np.bincount(keys >> 32, minlength=int(group_ends.sum()))))
-    (group_a, ids_a, counts_a, _), (_, ids_b, counts_b, n_b) = sides
+    for token, group in zip(ids, groups):
+        inside = ~single[group]
+        keys, counts = np.unique(group[inside] << 32 | token[inside], return_counts=True)
+        sides.append((keys >> 32, keys & 0xFFFFFFFF, counts))
+    (group_a, ids_a, counts_a), (group_b, ids_b, counts_b) = sides
     # Each id of the first side meets all of the second one's in its group.
-    times = n_b[group_a]
+    kinds = np.bincount(group_b, minlength=len(doc))
+    times = kinds[group_a]
     a = np.repeat(np.arange(len(group_a)), times)
-    b = np.arange(len(a)) + np.repeat((np.cumsum(n_b) - n_b)[group_a] - (np.cumsum(times) - times), times)
-    return doc[group_ends][group_a[a]], ids_a[a] << 32 | ids_b[b], counts_a[a] * counts_b[b]
-
-
-def _blocks(kept: list[str]) -> Callable[[Batches], Batches]:
+    b = np.arange(len(a)) + np.repeat((np.cumsum(kinds) - kinds)[group_a] - (np.cumsum(times) - times), times)
+    found.append((doc[group_a[a]], ids_a[a] << 32 | ids_b[b], counts_a[a] * counts_b[b]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _totals(doc: np.ndarray, pair: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry for each document and pair; also the list of pairs that entries point to."""
+    at, pairs = pd.factorize(pair)
+    entries, where = np.unique(doc * max(len(pairs), 1) + at, return_inverse=True)
+    doc, at = np.divmod(entries, max(len(pairs), 1))
+    return doc, at, np.bincount(where, n, len(entries)).astype(np.int64), pairs
+
+
+class _Aligner:
+    """Aligns the tokens of texts, slice by slice."""
+
+    def __init__(self, first_path: str, second_path: str):
+        self.sides = [ByteTokens(p) if p.endswith(".json") else PieceTokens(p) for p in (first_path, second_path)]
+        self.sizes = [np.array([len(b) for b in side.bytes]) for side in self.sides]
+        # How an id is written inside its side of a group, and at the end of that.
+        self.written = [b"%d%s" % (i, sign) for side, end in zip(self.sides, (b"|", b";"))
+                        for i in range(len(side.bytes)) for sign in (b",", end)]
+
+    def align(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[bytes], tuple[np.ndarray, ...]]:
+        """Numbers of first tokens, second tokens and groups of each text, the groups as text, and the links."""
+        spelled = [t.decode() for t in texts]
+        encoded = [side.encode(spelled) for side in self.sides]
+        for k, text in enumerate(texts):
+            whole = b" " + text
+            if not text or any(not side.lossless and b"".join(map(side.bytes.__getitem__, ids[k])) != whole
+                               for side, ids in zip(self.sides, encoded)):
+                for ids in encoded:
+                    ids[k] = []
+        first, second = map(_side, encoded, self.sizes)
+        closing = closing_tokens(first, second)
+        groups = tuple(np.cumsum(c) - c for c in closing)
+        ids = tuple(side["token"].to_numpy() for side in (first, second))
+        doc = first["doc"].to_numpy()[closing[0]]
+        counts = [np.bincount(d, minlength=len(texts)) for d in (first["doc"], second["doc"], doc)]
+        # Tokens group by group, the first side's ahead.
+        n_a, n_b = (np.bincount(g, minlength=len(doc)) for g in groups)
+        codes = np.empty(len(first) + len(second), np.int64)
+        codes[np.arange(len(first)) + (np.cumsum(n_b) - n_b)[groups[0]]] = 2 * ids[0] + closing[0]
+        codes[np.arange(len(second)) + np.cumsum(n_a)[groups[1]]] = 2 * (ids[1] + len(self.sizes[0])) + closing[1]
+        edges = np.cumsum([0, *(counts[0] + counts[1])])
+        texts = [b"".join(map(self.written.__getitem__, codes[a:b].tolist()))[:-1] for a, b in zip(edges, edges[1:])]
+        return counts, texts, _links(ids, groups, doc)
+
+
+@lru_cache(maxsize=2)
+def _aligner(first_path: str, second_path: str) -> _Aligner:
+    return _Aligner(first_path, second_path)
+
+
+_KEPT = ("id", "n_a", "n_b", "n_groups", "groups")
+
+
+def _blocks(first_path: str, second_path: str, shorten: Shorten | None) -> Callable[[Batches], Batches]:
     """Make blocks: one row with all documents, their linked pairs and the list of pairs."""
-    def block_of(parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        sizes = np.cumsum([0, *(rows.num_rows for rows, *_ in parts)])
-        doc = np.concatenate([d + s for (_, d, _, _), s in zip(parts, sizes)])
-        pairs, at = np.unique(np.concatenate([p for _, _, p, _ in parts]), return_inverse=True)
-        # A document's links of one pair become one entry.
-        entries, where = np.unique(doc * max(len(pairs), 1) + at, return_inverse=True)
-        links = np.bincount(where, np.concatenate([n for *_, n in parts]), len(entries)).astype(np.int64)
-        doc, at = np.divmod(entries, max(len(pairs), 1))
+    def block_of(parts: list[tuple[pa.StructArray, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
+        first = np.cumsum([0, *(len(docs) for docs, _ in parts)])
+        doc, at, links, pairs = _totals(
+            np.concatenate([d + f for (_, (d, *_)), f in zip(parts, first)]),
+            np.concatenate([pairs[at] for _, (_, at, _, pairs) in parts]), np.concatenate([x[2] for _, x in parts]))
         row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        documents = [pa.concat_arrays([rows.column(c) for rows, *_ in parts]) for c in kept]
         return pa.RecordBatch.from_arrays(
-            [row(pa.StructArray.from_arrays(documents, kept)),
-             row(pa.array(np.bincount(doc, minlength=sizes[-1]), pa.int32())), row(pa.array(at, pa.int32())),
+            [row(pa.concat_arrays([docs for docs, _ in parts])),
+             row(pa.array(np.bincount(doc, minlength=first[-1]), pa.int32())), row(pa.array(at, pa.int32())),
              row(pa.array(links)), row(pa.array(pairs)),
              row(pa.array(np.bincount(at, minlength=len(pairs)), pa.int32()))],
             ["docs", "n_pairs", "pair_at", "links", "pairs", "n_docs"])
 
     def blocks(batches: Batches) -> Batches:
-        parts, size = [], 0
+        aligner, parts, size = _aligner(first_path, second_path), [], 0
         for batch in batches:
-            lengths = batch.column("tokens").value_lengths().to_numpy(zero_copy_only=False)
-            group = (np.cumsum(lengths) - lengths) // (BLOCK_TOKENS // 8)
-            starts = np.flatnonzero(np.diff(group, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(lengths)]):
-                rows = batch.slice(start, end - start)
-                tokens, marks = (rows.column(c).flatten().to_numpy() for c in ("tokens", "marks"))
-                doc = np.repeat(np.arange(end - start), lengths[start:end])
-                parts.append((rows.select(kept), *_links(tokens.astype(np.int64), marks, doc)))
-                size += len(tokens)
-                if size >= BLOCK_TOKENS:
+            for rows, texts in W.slices(batch, "text", SLICE_BYTES):
+                counts, groups, links = aligner.align(texts)
+                groups = [shorten(g) if shorten and g else g.decode() for g in groups]
+                docs = pa.StructArray.from_arrays(
+                    [rows.column("id"), *map(pa.array, counts), pa.array(groups, pa.string())], _KEPT)
+                parts.append((docs, _totals(*links)))
+                size += len(parts[-1][1][0])
+                if size >= BLOCK_LINKS:
                     yield block_of(parts)
                     parts, size = [], 0
         if parts:
@@ -235,44 +229,52 @@ def _blocks(kept: list[str]) -> Callable[[Batches], Batches]:
     return blocks
 
 
-def _summed(kept: list[str]) -> Callable[[Batches], Batches]:
-    def summed(batches: Batches) -> Batches:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = batch.slice(k, 1)
-                docs, n_pairs, at, links, known = (
-                    row.column(c).flatten() for c in ("docs", "n_pairs", "pair_at", "links", "known"))
-                place, count, best = (known.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "best"))
-                of_pair = np.zeros((2, len(place)), np.int64)
-                of_pair[:, place] = count, best
-                at, links = at.to_numpy(), links.to_numpy()
-                total = np.zeros((3, len(links) + 1), np.int64)
-                np.cumsum([links, links * of_pair[1, at], links * of_pair[0, at]], axis=1, out=total[:, 1:])
-                ends = np.concatenate([[0], np.cumsum(n_pairs.to_numpy())])
-                yield pa.RecordBatch.from_arrays(
-                    [*(docs.field(c) for c in kept), *(pa.array(t) for t in total[:, ends[1:]] - total[:, ends[:-1]])],
-                    [*kept, "n_links", "n_best", "count_sum"])
-    return summed
-
-
-def count_links(aligned: DataFrame) -> DataFrame:
-    """Rate each document's links by how many documents hold them.
-
-    ``aligned`` has ``tokens`` and ``marks`` as ``align_tokens`` gives them.
-    All other columns come back with ``n_links``, the number of linked token
-    pairs, ``n_best``, how many of them are the most frequent ones of their
-    first id (ties included), and ``count_sum``, the sum of their frequencies;
-    input columns of these names are replaced. The frequency of an id pair is
+def _summed(batches: Batches) -> Batches:
+    """Each document's sums over its links, from the frequencies joined to its block."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            docs, n_pairs, at, links, known = (
+                row.column(c).flatten() for c in ("docs", "n_pairs", "pair_at", "links", "known"))
+            place, count, best = (known.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "best"))
+            of_pair = np.zeros((2, len(place)), np.int64)
+            of_pair[:, place] = count, best
+            at, links = at.to_numpy(), links.to_numpy()
+            total = np.zeros((3, len(links) + 1), np.int64)
+            np.cumsum([links, links * of_pair[1, at], links * of_pair[0, at]], axis=1, out=total[:, 1:])
+            ends = np.concatenate([[0], np.cumsum(n_pairs.to_numpy())])
+            yield pa.RecordBatch.from_arrays(
+                [*(docs.field(c) for c in _KEPT), *(pa.array(t) for t in total[:, ends[1:]] - total[:, ends[:-1]])],
+                [*_KEPT, "n_links", "n_best", "count_sum"])
+
+
+def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id",
+                 text_col: str = "text", *, shorten: Shorten | None = None) -> DataFrame:
+    """Group and link the tokens of two tokenizers where they stand for the same bytes.
+
+    A file that ends in ``.json`` is a byte-level BPE for ``tokenizers``, any
+    other a SentencePiece model. Returns a row per row of ``docs``: the id, the
+    numbers of tokens ``n_a`` and ``n_b`` and of ``n_groups``, and ``groups``,
+    their ids, such as ``a1,a2|b1;a3|b2,b3``. That is several times as long as
+    the text; ``shorten`` can make something else of it, such as a digest.
+
+    ``n_links`` is the number of linked token pairs, ``n_best`` how many of
+    them are the most frequent ones of their first id (ties included), and
+    ``count_sum`` the sum of their frequencies. The frequency of an id pair is
     the number of rows that have it linked at least once.
+
+    Texts that are NULL or empty, or that a tokenizer doesn't give back byte by
+    byte, have no tokens and empty ``groups``. Ids may be NULL or repeat; other
+    columns are ignored. Texts may be of any length; a single one has to fit a
+    task's memory about 100 times.
     """
-    scratch = Scratch(aligned.sparkSession, "links")
-    aligned = aligned.drop("n_links", "n_best", "count_sum")
-    kept = [c for c in aligned.columns if c not in ("tokens", "marks")]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema if f.name in kept)
-    inner = fields.replace("` ", "`: ")
+    scratch = Scratch(docs.sparkSession, "links")
+    id_type = dict(docs.dtypes)[id_col]
     blocks = scratch.save(
-        aligned.mapInArrow(_blocks(kept), f"docs array<struct<{inner}>>, n_pairs array<int>, pair_at array<int>, "
-                                          "links array<long>, pairs array<long>, n_docs array<int>")
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .mapInArrow(_blocks(first_path, second_path, shorten),
+                    f"docs array<struct<id: {id_type}, n_a: long, n_b: long, n_groups: long, groups: string>>, "
+                    "n_pairs array<int>, pair_at array<int>, links array<long>, pairs array<long>, n_docs array<int>")
         .withColumn("block", F.expr("uuid()")))
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("place", "p")).select(
         "block", "place", F.col("p.pairs").alias("pair"), F.col("p.n_docs").alias("n"))
@@ -286,4 +288,6 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return (blocks.drop("pairs", "n_docs").hint("merge").join(known, "block", "left")
             .withColumn("known", F.coalesce("known", F.array().cast("array<struct<place:int,count:long,best:int>>")))
             .select("docs", "n_pairs", "pair_at", "links", "known")
-            .mapInArrow(_summed(kept), f"{fields}, n_links long, n_best long, count_sum long"))
+            .mapInArrow(_summed, f"id {id_type}, n_a long, n_b long, n_groups long, groups string, n_links long, "
+                                 "n_best long, count_sum long")
+            .withColumnRenamed("id", id_col))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enginesense.llm.alignment import align_tokens, count_links, spelled_groups
+from enginesense.llm.alignment import align_tokens
 from enginesense.llm.lines import remove_common_lines
 from enginesense.llm.mixing import mix_sources
 from enginesense.llm.near import near_duplicates
@@ -109,9 +110,7 @@ def accepted_urls(spark: SparkSession, folder: str) -> DataFrame:
 def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level BPE's tokens of each document line up with a SentencePiece model's."""
     byte_model_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    aligned = align_tokens(read_table(spark, folder, "documents"), byte_model_path, piece_model_path())
-    spelled = F.when(F.col("n_a") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
-    n_groups = F.size(F.filter("marks", lambda m: m == 2)).cast("long")
-    counted = count_links(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"),
-                                         spelled.alias("groups_sha256"), "tokens", "marks"))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    linked = align_tokens(read_table(spark, folder, "documents"), byte_model_path, piece_model_path(),
+                          shorten=lambda groups: hashlib.sha256(groups).hexdigest())
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         F.col("groups").alias("groups_sha256"))

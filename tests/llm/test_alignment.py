@@ -6,14 +6,14 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from enginesense.llm.alignment import ByteTokens, PieceTokens, align_tokens, count_links, spelled_groups
+from enginesense.llm.alignment import ByteTokens, PieceTokens, align_tokens
 
 TEXTS = [
     "Plain words, and some more words.", "Plain words, and some more words.", "  spaces\n\n and\ttabs  ",
     "Überraschung où été 東京 🚗🚗 naïve", "<|endoftext|> <s> <unk> <0x41>", "a" * 997 + " " * 61 + "é" * 333,
-    "one", "", None, "a ▁ that pieces take for a space", "x\x00y", " ", "tail " * 30_000,
+    "one", "", None, "a ▁ that pieces take for a space", "x\x00y", " ", "tail " * 2_000,
 ]
 SCHEMA = "doc_id long, text string, tokens string"
 
@@ -39,8 +39,7 @@ def groups_of(text: str | None, sides: list) -> list[tuple[list[int], list[int]]
 
 def test_alignment(spark, paths):
     docs = spark.createDataFrame([(i // 2 or None, t, "x") for i, t in enumerate(TEXTS)], SCHEMA).repartition(2)
-    aligned = align_tokens(docs, *paths)
-    got = count_links(aligned.withColumn("groups", spelled_groups()))
+    got = align_tokens(docs, *paths)
     sides = [ByteTokens(paths[0]), PieceTokens(paths[1])]
     groups = [groups_of(t, sides) for t in TEXTS]
     links = [Counter(p for a, b in g for p in ((x, y) for x in a for y in b)) for g in groups]
@@ -58,7 +57,13 @@ def test_alignment(spark, paths):
 
 
 def test_no_rows(spark, paths):
-    assert count_links(align_tokens(spark.createDataFrame([], SCHEMA), *paths)).count() == 0
-    nothing = spark.createDataFrame([(1, None, None)], SCHEMA)
-    assert count_links(align_tokens(nothing, *paths)).select("n_links", "count_sum").first() == (0, 0)
-    assert align_tokens(nothing, *paths).select(F.size("tokens")).first()[0] == 0
+    assert align_tokens(spark.createDataFrame([], SCHEMA), *paths).count() == 0
+    nothing = align_tokens(spark.createDataFrame([(1, None, None)], SCHEMA), *paths, shorten=lambda g: "short")
+    assert tuple(nothing.first()) == (1, 0, 0, 0, "", 0, 0, 0)
+
+
+def test_same_ids_as_the_file_says(paths):
+    usual = Tokenizer.from_file(paths[0])
+    usual.encode_special_tokens = True
+    texts = [t for t in TEXTS if t]
+    assert ByteTokens(paths[0]).encode(texts) == [usual.encode(f" {t}").ids for t in texts]
