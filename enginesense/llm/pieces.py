@@ -40,6 +40,8 @@ LITERAL = "\0" + SPACE
 # Parts up to these lengths are merged many at a time.
 SHORT = (4, 7, 10, 14, 20, 32)
 _WORD = (1 << 64) - 1
+# Merging takes about 400 times a text's bytes, so the slices are small.
+SLICE_BYTES = 1 << 19
 
 
 def ragged_take(values: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -283,7 +285,7 @@ def _encoder(path: str, dropout: float, seed: int) -> Callable[[Batches], Batche
     def encode(batches: Batches) -> Batches:
         model = _model(path, seed, dropout)
         for batch in batches:
-            for rows, texts in W.slices(batch, "_text"):
+            for rows, texts in W.slices(batch, "_text", SLICE_BYTES):
                 split = [split_parts(t.decode()) for t in texts]
                 n = np.fromiter(map(len, split), np.int64, len(split))
                 first = np.cumsum(n) - n
