@@ -183,7 +183,8 @@ def remove_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = scratch.save(gone.select(F.col("id").alias("_id"), F.col("gone").alias("_gone")))
     lines = F.split(F.col(text_col), "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "\n")
-    return (docs.join(gone, F.col(id_col).cast("long") == F.col("_id"), "left")
+    # The changed documents grow with the corpus, so they are merged at every size, never broadcast.
+    return (docs.hint("merge").join(gone, F.col(id_col).cast("long") == F.col("_id"), "left")
             .withColumns({text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left),
                           "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
                           "n_removed_lines": F.coalesce(F.size(F.filter("_gone", lambda g: g)), F.lit(0))})
