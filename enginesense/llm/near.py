@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .agg(F.count("id").alias("members"), F.min(F.struct("id", "n_shingles")).alias("pivot"))
               .where("members > 1"))
     members = scratch.save(dealt.join(shared, "bucket"))
-    sets = scratch.save(texts.join(members.select("id").distinct(), "id", "left_semi")
+    sets = scratch.save(texts.hint("merge").join(members.select("id").distinct(), "id", "left_semi")
                         .mapInArrow(_set_maker(words), "id long, shingles binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
