@@ -6,15 +6,19 @@ model adds ``prediction`` and ``score``; ``params`` override the defaults.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from enginesense.operators.models import mllib
 from enginesense.operators.models.baseline import Majority
 from enginesense.operators.models.boosting import BoostedStumps
+from enginesense.operators.models.forests import Forest, ForestClassifier
 from enginesense.operators.models.linear import (
     LinearDiscriminant,
     LogisticRegressionL2,
     RidgeClassifier,
     SquaredHingeSVM,
 )
+from enginesense.schema import KEY
 
 
 def _adaboost(cols, label, n_estimators=50, learning_rate=1.0, seed=42, **_):
@@ -43,13 +47,18 @@ def _linear_svm(cols, label, C=1.0, loss="squared_hinge", n=1, **_):
     return SquaredHingeSVM(featureCols=cols, labelCol=label, C=C)
 
 
-def _decision_tree(cols, label, max_depth=None, seed=42, **_):
-    return mllib.decision_tree(cols, label, max_depth=max_depth or 30, seed=seed)
+# How the three forest families grow with their default parameters.
+FORESTS = {
+    "decision_tree": Forest(trees=1, max_features=0, bootstrap=False),
+    "extra_trees": Forest(kind="random", bootstrap=False),
+    "random_forest": Forest(),
+}
 
 
-def _random_forest(cols, label, n_estimators=100, max_depth=None, min_samples_leaf=1, seed=42, **_):
-    return mllib.random_forest(cols, label, n_estimators=n_estimators, max_depth=max_depth or 30,
-                               min_samples_leaf=min_samples_leaf, seed=seed)
+def _forest(family):
+    def build(cols, label, seed=42, key=KEY, n=None, **changes):
+        return ForestClassifier(cols, label, key, replace(FORESTS[family], seed=seed, **changes))
+    return build
 
 
 def _gradient_boosting(cols, label, n_estimators=100, learning_rate=0.1, num_leaves=31,
@@ -69,15 +78,14 @@ def _majority(cols, label, **_):
 
 FAMILIES = {
     "adaboost": _adaboost,
-    "decision_tree": _decision_tree,
     "gradient_boosting": _gradient_boosting,
     "lda": _lda,
     "linear_svm": _linear_svm,
     "logistic_regression": _logistic,
     "majority": _majority,
     "naive_bayes": _naive_bayes,
-    "random_forest": _random_forest,
     "ridge_classifier": _ridge,
+    **{family: _forest(family) for family in FORESTS},
 }
 
 
@@ -94,7 +102,7 @@ def estimator(name: str, cols: list[str], label: str, **params):
 
 def _load_extra() -> None:
     import importlib
-    for module in ("kernel", "neighbors", "trees"):
+    for module in ("kernel", "neighbors"):
         try:
             importlib.import_module(f"enginesense.operators.models.{module}")
         except ModuleNotFoundError as missing:

@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -66,23 +64,6 @@ class VectorClassifierModel(Model):
                 .drop(_VEC, "_prediction", "_probability", "_raw"))
 
 
-def decision_tree(cols, label, max_depth=30, seed=42, max_bins=256):
-    """A single Gini tree (MLlib caps the depth at 30)."""
-    return VectorClassifier(DecisionTreeClassifier(maxDepth=min(max_depth, 30), maxBins=max_bins,
-                                                   impurity="gini", seed=seed, cacheNodeIds=True,
-                                                   maxMemoryInMB=1024), cols, label)
-
-
-def random_forest(cols, label, n_estimators=100, max_depth=30, min_samples_leaf=1, seed=42,
-                  max_features="2", bootstrap=True, max_bins=256):
-    """Bagged Gini trees with a random feature subset per split."""
-    return VectorClassifier(RandomForestClassifier(
-        numTrees=n_estimators, maxDepth=min(max_depth, 30), minInstancesPerNode=min_samples_leaf,
-        featureSubsetStrategy=str(max_features), bootstrap=bootstrap, impurity="gini",
-        maxBins=max_bins, seed=seed, cacheNodeIds=True, maxMemoryInMB=2048,
-        checkpointInterval=10), cols, label)
-
-
 def gradient_boosting(cols, label, n_estimators=100, learning_rate=0.1, num_leaves=31,
                       max_depth=None, seed=42, max_bins=256):
     """Gradient-boosted trees on log loss, as deep as the leaf cap always allows."""

@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enginesense.operators.models.catalog import estimator
+from enginesense.operators.models.catalog import FORESTS, estimator
 from enginesense.operators.models.linear import LogisticRegressionL2
 from enginesense.operators.prep import feature_preparation
 from enginesense.operators.split import fold_rule, split_rule
+from enginesense.plans.folds import forest_counts, prepared_folds
 from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
 from enginesense.schema import FEATURES, KEY, LABEL
 from enginesense.sources.readings import load_readings
@@ -46,38 +48,28 @@ def cross_validate(train: DataFrame, families: list[str], folds: int, seed: int,
                    params: dict | None = None, parallelism: int = 4) -> dict[str, list[float]]:
     """Accuracy per fold of every family, preparation fitted inside folds.
 
-    The preparation is fitted once per fold; the (fold, family) fits then run
-    as concurrent Spark jobs from ``parallelism`` driver threads, as Spark
-    ML's own cross-validator does.
+    The preparation is fitted once per fold. Fits run as concurrent Spark jobs
+    from ``parallelism`` driver threads, as in Spark ML's own cross-validator.
     """
     params = params or {}
-    fold = fold_rule(train, LABEL, KEY, folds, seed)
-    data = train.withColumn("_cv", fold).persist()
-    prepared: dict[int, tuple] = {}
-    try:
-        for k in range(folds):
-            fit_rows = data.where(F.col("_cv") != k).drop("_cv").persist()
-            prep = feature_preparation(FEATURES).fit(fit_rows)
-            fitted = prep.transform(fit_rows).persist()
-            held = prep.transform(data.where(F.col("_cv") == k).drop("_cv")).persist()
-            prepared[k] = (fit_rows, fitted, held, fitted.count())
-
+    with prepared_folds(train, folds, seed, parallelism) as parts:
         def run(task):
             k, family = task
-            _, fitted, held, n = prepared[k]
-            model = estimator(family, FEATURES, LABEL, n=n, seed=seed,
+            fitted, held = parts[k]
+            model = estimator(family, FEATURES, LABEL, n=fitted.count(), seed=seed,
                               **params.get(family, {})).fit(fitted)
             return task, _accuracy(model.transform(held))
 
-        tasks = [(k, f) for k in range(folds) for f in families]
+        # The forests of all folds grow together; other fits run side by side.
+        results = {}
+        for family in (f for f in families if f in FORESTS):
+            how = replace(FORESTS[family], seed=seed, **params.get(family, {}))
+            for r in forest_counts(parts, how).collect():
+                results[r["fold"], family] = (r["tp"] + r["tn"]) / (r["tp"] + r["tn"] + r["fp"] + r["fn"])
+        tasks = [(k, f) for k in range(folds) for f in families if f not in FORESTS]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = dict(pool.map(run, tasks))
-    finally:
-        for parts in prepared.values():
-            for df in parts[:3]:
-                df.unpersist()
-        data.unpersist()
-    return {f: [results[(k, f)] for k in range(folds)] for f in families}
+            results |= dict(pool.map(run, tasks))
+    return {f: [results.get((k, f), 0.0) for k in range(folds)] for f in families}
 
 
 # Tree families compared by the tree-family search, in preference order.

@@ -1,18 +1,11 @@
-"""Trees find a class boundary between any two of many readings."""
+"""Boosted trees find a class boundary between any two of many readings."""
 
-import pytest
+from enginesense.operators.models.mllib import gradient_boosting
 
-from enginesense.operators.models.mllib import decision_tree, gradient_boosting, random_forest
 
-
-@pytest.mark.parametrize("model, options", [
-    (decision_tree, {"max_depth": 2}),
-    (random_forest, {"max_depth": 2, "n_estimators": 1, "max_features": "all", "bootstrap": False}),
-    (gradient_boosting, {"max_depth": 1, "n_estimators": 1}),
-])
-def test_fine_boundary(spark, model, options):
+def test_fine_boundary(spark):
     rows = spark.range(200).selectExpr("cast(id as double) x", "cast(id >= 103 as int) label").coalesce(1)
-    wrong = {bins: model(["x"], "label", **options, **bins_option).fit(rows).transform(rows)
+    wrong = {bins: gradient_boosting(["x"], "label", max_depth=1, n_estimators=1, **bins_option).fit(rows).transform(rows)
              .where("prediction != label").count()
              for bins, bins_option in (("default", {}), ("few", {"max_bins": 32}))}
     assert wrong["default"] == 0 < wrong["few"]
