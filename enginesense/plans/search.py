@@ -1,13 +1,14 @@
 """Model comparison and search jobs: the leaderboard of default classifiers
 and cross-validated grid searches.
 
-Fits run one after another, each distributed over the cluster; the result
+Each fit is distributed over the cluster; the result
 tables hold one row per model or grid point, so they are small.
 """
 
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +22,35 @@ from enginesense.plans.modeling import prepare_holdout
 from enginesense.schema import FEATURES, KEY, LABEL
 from enginesense.sources.readings import load_readings
 
-# Every family the leaderboard fits with its default parameters.
+# Every family the leaderboard fits with its default parameters, slow ones first.
 LEADERBOARD_MODELS = [
-    "knn", "gradient_boosting", "adaboost", "extra_trees", "logistic_regression", "lda",
-    "calibrated_svm", "linear_svm", "ridge_classifier", "kernel_svm", "random_forest",
-    "decision_tree", "naive_bayes", "majority",
+    "calibrated_svm", "gradient_boosting", "kernel_svm", "adaboost", "extra_trees", "random_forest",
+    "knn", "decision_tree", "linear_svm", "logistic_regression", "lda", "ridge_classifier",
+    "naive_bayes", "majority",
 ]
 
 
-def leaderboard(spark: SparkSession, folder: str, models: list[str] | None = None) -> DataFrame:
+def leaderboard(spark: SparkSession, folder: str, models: list[str] | None = None,
+                parallelism: int = 5) -> DataFrame:
     """Fit each default classifier on the prepared training rows and rank
-    them by balanced accuracy on the test rows (ties: model name)."""
+    them by balanced accuracy on the test rows (ties: model name).
+
+    ``parallelism`` models are fitted side by side, so each one's ``seconds``
+    include waiting for the others' tasks.
+    """
     h = prepare_holdout(spark, folder)
     test = h.test().persist()
-    rows = []
     try:
         n = h.train.count()
-        for name in models or LEADERBOARD_MODELS:
+
+        def rate(name: str) -> tuple:
             start = time.time()
             model = estimator(name, FEATURES, LABEL, n=n).fit(h.train)
             m = summary_metrics(model.transform(test), LABEL, "prediction").first()
-            rows.append((name, m["accuracy"], m["balanced_accuracy"], m["roc_auc"],
-                         m["f1_weighted"], time.time() - start))
+            return (name, m["accuracy"], m["balanced_accuracy"], m["roc_auc"], m["f1_weighted"], time.time() - start)
+
+        with ThreadPoolExecutor(parallelism) as pool:
+            rows = list(pool.map(rate, models or LEADERBOARD_MODELS))
     finally:
         h.release()
         test.unpersist()

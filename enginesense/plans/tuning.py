@@ -9,6 +9,7 @@ the test rows. Points that lead to the same model share its fits.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enginesense.operators.metrics import summary_metrics
-from enginesense.operators.models.catalog import estimator
+from enginesense.operators.models.catalog import FORESTS, estimator
+from enginesense.operators.models.forests import Forest
 from enginesense.operators.prep import feature_preparation
 from enginesense.operators.split import fold_rule, split_rule
+from enginesense.plans.folds import forest_counts, prepared, prepared_folds
 from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
 from enginesense.schema import FEATURES, KEY, LABEL
 from enginesense.sources.readings import load_readings
@@ -71,6 +74,68 @@ def tuned(spark: SparkSession, folder: str, family: str, points: list[tuple], co
     return spark.createDataFrame(rows, f"{columns}, valid boolean, cv_f1 double, rank int, test_f1 double")
 
 
+def _f1(counts) -> float:
+    wrong = counts["fp"] + counts["fn"]
+    return 2 * counts["tp"] / (2 * counts["tp"] + wrong) if counts["tp"] else 0.0
+
+
+def tuned_forest(spark: SparkSession, folder: str, points: list[tuple], columns: str,
+                 setting: Callable[..., Forest], folds: int = 5) -> DataFrame:
+    """As ``tuned``, for forests; ``setting`` turns a point into how to grow one.
+
+    Points that differ in the number of trees, the depth and the least rows of
+    a split only are cuts of one forest, which is grown once per fold.
+    """
+    of_point = [setting(*p) for p in points]
+    whole = lambda how: replace(how, trees=max(h.trees for h in of_point), max_depth=None, min_split=2)
+    sizes = tuple(sorted({h.trees for h in of_point}))
+    stops = tuple(dict.fromkeys((h.max_depth, h.min_split) for h in of_point))
+    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
+    try:
+        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
+        with prepared_folds(readings.where(~is_test), folds, SPLIT_SEED) as parts:
+            means = {}
+            for how in dict.fromkeys(map(whole, of_point)):
+                for r in forest_counts(parts, how, stops, sizes).collect():
+                    at = how, sizes[r["variant"] // len(stops)], stops[r["variant"] % len(stops)]
+                    means[at] = means.get(at, 0.0) + _f1(r) / folds
+        scores = [means.get((whole(h), h.trees, (h.max_depth, h.min_split)), 0.0) for h in of_point]
+        ranks = ranked(scores)
+        held = prepared(readings.where(~is_test), readings.where(is_test))
+        best = _f1(forest_counts([held], of_point[ranks.index(1)]).first())
+        for df in held:
+            df.unpersist()
+    finally:
+        readings.unpersist()
+    rows = [(*p, True, s, r, best if r == 1 else None) for p, s, r in zip(points, scores, ranks)]
+    return spark.createDataFrame(rows, f"{columns}, valid boolean, cv_f1 double, rank int, test_f1 double")
+
+
+def tune_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest over tree count, depth, and the least rows of splits and leaves."""
+    return tuned_forest(
+        spark, folder, list(product([10, 50, 100, 200], [None, 10, 20, 30], [2, 5, 10], [1, 2, 4])),
+        "n_estimators int, max_depth int, min_samples_split int, min_samples_leaf int",
+        lambda trees, depth, split, leaf: replace(
+            FORESTS["random_forest"], trees=trees, max_depth=depth, min_split=split, min_leaf=leaf))
+
+
+def tune_extra_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Extremely randomized trees over size, features per split, depth, least rows and resampling.
+
+    Of six features, the square root and the binary logarithm both give two, so
+    the points of all three feature settings share their forests.
+    """
+    return tuned_forest(
+        spark, folder, list(product([10, 50, 100, 200], ["auto", "sqrt", "log2"], [None, 10, 20, 30], [2, 5, 10],
+                                    [1, 2, 4], [True, False])),
+        "n_estimators int, max_features string, max_depth int, min_samples_split int, min_samples_leaf int, "
+        "bootstrap boolean",
+        lambda trees, _, depth, split, leaf, bootstrap: replace(
+            FORESTS["extra_trees"], trees=trees, max_depth=depth, min_split=split, min_leaf=leaf,
+            bootstrap=bootstrap, seed=0))
+
+
 def tune_ridge_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge classifier over penalty strength and class weighting."""
     return tuned(spark, folder, "ridge_classifier",
