@@ -2,8 +2,8 @@
 
 Training is one distributed aggregate per boosting round:
 
-* candidate thresholds per feature come once from bounded-memory approximate
-  quantiles (at most ``maxBins − 1`` per feature), and every row's features
+* candidate thresholds per feature come once from counts in evenly spaced bins
+  (at most ``maxBins − 1`` per feature), and every row's features
   are turned into bin numbers by ``Bucketizer``;
 * a row's weight is ``exp(Σ α_s · [stump s misclassifies it])``, computed from
   the stumps so far as a flat expression; every few rounds those sums are
@@ -34,12 +34,16 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enginesense.operators.models.base import ClassifierParams, with_prediction
+from enginesense.operators.quantiles import long_values
 from enginesense.session import checkpoint_dir
 
+# Bins per feature in which rows are counted to place the thresholds.
+FINE_BINS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Stump:
@@ -53,15 +57,25 @@ class Stump:
 
 
 def candidate_thresholds(df: DataFrame, cols: list[str], max_bins: int = 256) -> list[list[float]]:
-    """Sorted distinct approximate quantiles of each column, used as split points."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 20 * max_bins).alias(c)
-                   for c in cols]).first()
-    out = []
-    for c in cols:
-        vals = sorted({float(v) for v in (row[c] or []) if v is not None and math.isfinite(v)})
-        out.append(vals)
-    return out
+    """Split points of each column that leave about equally many rows between them.
+
+    Rows are counted in ``FINE_BINS`` evenly spaced bins per column, and a
+    point is the least value of a bin that holds one of the wanted ranks. So
+    the points depend on the values alone, not on the order of the rows.
+    """
+    values = long_values(df, cols).withColumn("value", F.col("value").cast("double")).where(
+        "not isnan(value) and abs(value) < double('Infinity')")
+    ranges = values.groupBy("column").agg(F.min("value").alias("low"), F.max("value").alias("high"),
+                                          F.count("*").alias("rows"))
+    place = F.coalesce(F.floor(F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low")) * FINE_BINS),
+                       F.lit(0))
+    fine = (values.join(F.broadcast(ranges), "column").groupBy("column", "rows", place.alias("place"))
+            .agg(F.count("*").alias("n"), F.min("value").alias("value")))
+    up_to = F.sum("n").over(Window.partitionBy("column").orderBy("place"))
+    wanted = lambda n: F.least(F.floor(n * max_bins / F.col("rows")), F.lit(max_bins - 1))
+    points = fine.withColumn("up_to", up_to).where(wanted(F.col("up_to")) > wanted(F.col("up_to") - F.col("n")))
+    found = points.select("column", "value").collect()
+    return [sorted({r["value"] for r in found if r["column"] == c}) for c in cols]
 
 
 def _bin_col(i: int) -> str:

@@ -7,7 +7,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from enginesense.operators.models.boosting import BoostedStumps, BoostedStumpsModel, tune_boosted_stumps
+from enginesense.operators.models.boosting import (
+    BoostedStumps,
+    BoostedStumpsModel,
+    candidate_thresholds,
+    tune_boosted_stumps,
+)
 
 
 def numpy_samme(x: np.ndarray, y: np.ndarray, rounds: int, rate: float):
@@ -111,3 +116,23 @@ def test_tuning_prefixes_equal_separate_fits(small_table):
     truth = y[k % 3 == 0] == 1
     tp, fp, fn = (pred & truth).sum(), (pred & ~truth).sum(), (~pred & truth).sum()
     assert results[3]["fold_f1"][0] == pytest.approx(2 * tp / (2 * tp + fp + fn))
+
+
+def test_same_model_for_any_row_order(spark):
+    """Thresholds come from the values alone, so a new order of the rows changes no score."""
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(4000, 2)).round(4)
+    rows = [(i, float(a), float(b), int(a + b + draw.normal() > 0)) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, label int")
+    found = []
+    for order in (df.coalesce(1), df.orderBy(F.xxhash64("id")).repartition(5, "b")):
+        model = BoostedStumps(featureCols=["a", "b"], labelCol="label", numRounds=8).fit(order)
+        found.append({r.id: r.score for r in model.transform(df).select("id", "score").collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
+def test_thresholds_part_the_rows_evenly(spark):
+    df = spark.range(10_000).selectExpr("cast(id as double) x", "cast(id % 3 as double) y", "1.0D z", "cast(null as double) n")
+    x, y, z, n = candidate_thresholds(df, ["x", "y", "z", "n"], max_bins=10)
+    assert x == pytest.approx([1000 * i for i in range(1, 10)], abs=2)
+    assert (y, z, n) == ([0.0, 1.0, 2.0], [1.0], [])

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from enginesense.operators.models.forests import Forest
 from enginesense.plans import tuning
+from enginesense.plans.automl import best_of_trees
+from enginesense.plans.search import leaderboard
 
 
 def test_ranks():
@@ -29,3 +32,29 @@ def test_lda(spark, small):
         assert r.valid == (r.shrinkage is None and r.n_components is None) == (r.cv_f1 is not None)
     best = min(rows, key=lambda r: r["rank"])
     assert best.tol == pytest.approx(1e-4) and best.test_f1 > 0
+
+
+def test_forest_points_share_one_forest(spark, small):
+    """A grid's points score as if each had a forest of its own."""
+    setting = lambda trees, depth: Forest(trees=trees, max_depth=depth)
+    points = [(4, None), (4, 3), (7, 3)]
+    together = tuning.tuned_forest(spark, small, points, "trees int, max_depth int", setting, folds=2).collect()
+    alone = tuning.tuned_forest(spark, small, points[2:], "trees int, max_depth int", setting, folds=2).first()
+    assert together[2]["cv_f1"] == pytest.approx(alone["cv_f1"]) and 0.6 < alone["test_f1"] < 1
+    assert sorted(r["rank"] for r in together) == [1, 2, 3]
+    assert [r["test_f1"] is not None for r in together] == [r["rank"] == 1 for r in together]
+
+
+def test_leaderboard(spark, small):
+    rows = {r["model"]: r for r in leaderboard(spark, small, ["majority", "lda", "decision_tree"]).collect()}
+    assert (rows["majority"]["balanced_accuracy"], rows["majority"]["roc_auc"]) == (0.5, 0.5)
+    order = sorted(rows.values(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in order] == [1, 2, 3]
+    assert order == sorted(order, key=lambda r: -r["balanced_accuracy"])
+
+
+def test_choice_among_trees(spark, small):
+    rows = best_of_trees(spark, small).collect()
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["cv_accuracy"] == max(r["cv_accuracy"] for r in rows)
+    assert chosen[0]["test_accuracy"] > 0.55
