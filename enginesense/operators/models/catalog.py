@@ -12,6 +12,7 @@ from enginesense.operators.models import mllib
 from enginesense.operators.models.baseline import Majority
 from enginesense.operators.models.boosting import BoostedStumps
 from enginesense.operators.models.forests import Forest, ForestClassifier
+from enginesense.operators.models.gradient import Boosting, GradientBoosting
 from enginesense.operators.models.linear import (
     LinearDiscriminant,
     LogisticRegressionL2,
@@ -61,11 +62,8 @@ def _forest(family):
     return build
 
 
-def _gradient_boosting(cols, label, n_estimators=100, learning_rate=0.1, num_leaves=31,
-                       max_depth=None, seed=42, **_):
-    return mllib.gradient_boosting(cols, label, n_estimators=n_estimators,
-                                   learning_rate=learning_rate, num_leaves=num_leaves,
-                                   max_depth=max_depth, seed=seed)
+def _gradient_boosting(cols, label, seed=42, n=None, **changes):
+    return GradientBoosting(cols, label, replace(Boosting(), **changes))
 
 
 def _naive_bayes(cols, label, **_):

@@ -3,15 +3,13 @@
 MLlib estimators take one vector column; these wrappers assemble the named
 feature columns, fit the MLlib estimator (whose training is distributed by
 MLlib itself) and expose ``prediction`` (int) and ``score`` (the probability
-of class 1). Trees choose their splits among up to ``max_bins`` - 1 cut points
-per feature.
+of class 1).
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
@@ -64,18 +62,6 @@ class VectorClassifierModel(Model):
                 .drop(_VEC, "_prediction", "_probability", "_raw"))
 
 
-def gradient_boosting(cols, label, n_estimators=100, learning_rate=0.1, num_leaves=31,
-                      max_depth=None, seed=42, max_bins=256):
-    """Gradient-boosted trees on log loss, as deep as the leaf cap always allows."""
-    depth = max(num_leaves, 2).bit_length() - 1
-    if max_depth is not None and max_depth > 0:
-        depth = min(depth, max_depth)
-    return VectorClassifier(GBTClassifier(maxIter=n_estimators, stepSize=learning_rate,
-                                          maxDepth=depth, lossType="logistic", maxBins=max_bins,
-                                          seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
-                                          checkpointInterval=10), cols, label)
-
-
 def naive_bayes(cols, label):
     """Gaussian naive Bayes."""
     return VectorClassifier(NaiveBayes(modelType="gaussian"), cols, label)

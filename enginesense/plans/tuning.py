@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from enginesense.operators.metrics import summary_metrics
 from enginesense.operators.models.catalog import FORESTS, estimator
 from enginesense.operators.models.forests import Forest
+from enginesense.operators.models.gradient import Boosting
 from enginesense.operators.prep import feature_preparation
 from enginesense.operators.split import fold_rule, split_rule
-from enginesense.plans.folds import forest_counts, prepared, prepared_folds
+from enginesense.plans.folds import boosted_counts, forest_counts, prepared, prepared_folds
 from enginesense.plans.modeling import SPLIT_SEED, TEST_SIZE
 from enginesense.schema import FEATURES, KEY, LABEL
 from enginesense.sources.readings import load_readings
@@ -111,6 +112,38 @@ def tuned_forest(spark: SparkSession, folder: str, points: list[tuple], columns:
     return spark.createDataFrame(rows, f"{columns}, valid boolean, cv_f1 double, rank int, test_f1 double")
 
 
+def tune_gradient_boosting(spark: SparkSession, folder: str, points: list[tuple] | None = None,
+                           folds: int = 5) -> DataFrame:
+    """Boosted trees over learning rate, leaves, depth and tree count.
+
+    Points that differ in the tree count only share their fits: a model's first
+    trees are the smaller model.
+    """
+    points = points or list(product([0.01, 0.1, 0.5], [10, 20, 30], [5, 10, 15], [50, 100, 200]))
+    sizes = tuple(sorted({p[3] for p in points}))
+    whole = lambda p: Boosting(trees=sizes[-1], rate=p[0], leaves=p[1], max_depth=p[2])
+    settings = list(dict.fromkeys(map(whole, points)))
+    place = lambda p: settings.index(whole(p)) * len(sizes) + sizes.index(p[3])
+    readings = load_readings(spark, folder).select(KEY, *FEATURES, LABEL).persist()
+    try:
+        is_test = split_rule(readings, LABEL, KEY, TEST_SIZE, SPLIT_SEED)
+        means = [0.0] * (len(settings) * len(sizes))
+        with prepared_folds(readings.where(~is_test), folds, SPLIT_SEED) as parts:
+            for r in boosted_counts(parts, settings, sizes):
+                means[r["variant"]] += _f1(r) / folds
+        ranks = ranked([means[place(p)] for p in points])
+        best = points[ranks.index(1)]
+        held = prepared(readings.where(~is_test), readings.where(is_test))
+        test_f1 = _f1(boosted_counts([held], [replace(whole(best), trees=best[3])], (best[3],))[0])
+        for df in held:
+            df.unpersist()
+    finally:
+        readings.unpersist()
+    rows = [(*p, True, means[place(p)], r, test_f1 if r == 1 else None) for p, r in zip(points, ranks)]
+    return spark.createDataFrame(rows, "learning_rate double, num_leaves int, max_depth int, n_estimators int, "
+                                       "valid boolean, cv_f1 double, rank int, test_f1 double")
+
+
 def tune_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest over tree count, depth, and the least rows of splits and leaves."""
     return tuned_forest(

@@ -45,6 +45,15 @@ def test_forest_points_share_one_forest(spark, small):
     assert [r["test_f1"] is not None for r in together] == [r["rank"] == 1 for r in together]
 
 
+def test_boosted_points_share_fits(spark, small):
+    points = [(0.1, 5, 3, 4), (0.1, 5, 3, 9), (0.5, 5, 3, 4)]
+    together = tuning.tune_gradient_boosting(spark, small, points, folds=2).collect()
+    alone = tuning.tune_gradient_boosting(spark, small, points[:1], folds=2).first()
+    assert together[0]["cv_f1"] == pytest.approx(alone["cv_f1"]) and 0.6 < alone["test_f1"] < 1
+    assert sorted(r["rank"] for r in together) == [1, 2, 3]
+    assert [r["test_f1"] is not None for r in together] == [r["rank"] == 1 for r in together]
+
+
 def test_leaderboard(spark, small):
     rows = {r["model"]: r for r in leaderboard(spark, small, ["majority", "lda", "decision_tree"]).collect()}
     assert (rows["majority"]["balanced_accuracy"], rows["majority"]["roc_auc"]) == (0.5, 0.5)
