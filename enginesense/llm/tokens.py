@@ -3,7 +3,8 @@
 A file holds the token ids of many documents one after the other, each closed
 by an end-of-document id. Tasks read blocks of the files and find the ends
 with one vectorised comparison. A document can span blocks, so a prefix scan
-over the blocks' summaries carries the open documents' lengths on.
+over the blocks' summaries, two numbers each, carries the open documents'
+lengths on.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enginesense.llm.files import open_store
+from enginesense.llm.files import file_splits, open_store
+from enginesense.llm.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,21 +51,19 @@ def token_counts(files: DataFrame, end_id: int, *, dtype: str = "uint16",
     """
     width = np.dtype(dtype).itemsize
     block_bytes -= block_bytes % width
-    blocks = (files.where("length > 0 and path is not null").select("path", "length").distinct()
-              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))))
-              .select("path", "start").repartition("path", "start"))
-    scanned = blocks.mapInArrow(_scanner(end_id, dtype, block_bytes),
-                                "path string, start long, lengths array<long>, open long")
+    scanned = Scratch(files.sparkSession, "blocks").save(file_splits(files, block_bytes).mapInArrow(
+        _scanner(end_id, dtype, block_bytes), "path string, start long, lengths array<long>, open long"))
     order = Window.partitionBy("path").orderBy("start")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = F.sum("open").over(order)
     # Open tokens since the last block with an end: all so far, less those up to that block's end.
+    carries = (scanned.select("path", "start", "open", F.size("lengths").alias("ends"))
+               .withColumn("so_far", F.sum("open").over(order))
+               .withColumn("settled", F.last(F.when(F.col("ends") > 0, F.col("so_far") - F.col("open")), True).over(before))
+               .select("path", "start", F.coalesce(F.sum("ends").over(before), F.lit(0)).alias("ordinal"),
+                       (F.col("so_far") - F.col("open") - F.coalesce("settled", F.lit(0))).alias("carried"),
+                       F.lead("start").over(order).isNull().alias("last")))
     has_end = F.size("lengths") > 0
-    stitched = (scanned.withColumn("so_far", so_far)
-                .withColumn("ordinal", F.coalesce(F.sum(F.size("lengths")).over(before), F.lit(0)))
-                .withColumn("settled", F.last(F.when(has_end, F.col("so_far") - F.col("open")), True).over(before))
-                .withColumn("carried", F.col("so_far") - F.col("open") - F.coalesce("settled", F.lit(0)))
-                .withColumn("last", F.lead("start").over(order).isNull()))
+    stitched = scanned.hint("merge").join(carries, ["path", "start"])
     carried = F.transform("lengths", lambda n, i: F.struct(
         (F.col("ordinal") + i).alias("ordinal"), (n + F.when(i == 0, F.col("carried")).otherwise(0)).alias("n_tokens"),
         F.lit(True).alias("closed")))

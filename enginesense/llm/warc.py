@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enginesense.llm.files import open_store
+from enginesense.llm.files import file_splits, open_store
 from enginesense.llm.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -171,9 +171,6 @@ def read_archives(files: DataFrame, *, split_bytes: int = 8 << 20) -> DataFrame:
     states the size of the one it stands for. Damaged members are skipped, and
     reading goes on at the next sound one; empty files give nothing.
     """
-    return (files.where("length > 0 and path is not null").select("path", "length").distinct()
-            .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
-            .select("path", "start", F.least("length", F.col("start") + split_bytes).alias("end"))
-            .repartition("path", "start")
-            .mapInArrow(_reader, "path string, offset long, record_type string, record_id string, url string, "
-                                 "refers_to string, digest string, payload_bytes long, payload binary"))
+    return file_splits(files, split_bytes).mapInArrow(
+        _reader, "path string, offset long, record_type string, record_id string, url string, "
+                 "refers_to string, digest string, payload_bytes long, payload binary")

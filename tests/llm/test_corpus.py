@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from enginesense.llm import near
 from enginesense.llm.components import connected_components
+from enginesense.llm.files import file_splits
 from enginesense.llm.lines import align, common_blocks, remove_common_lines
 from enginesense.llm.mixing import mix_sources, mixed_texts
 from enginesense.llm.near import near_duplicates
@@ -244,6 +245,21 @@ def test_dropout_at_every_place(spark):
     assert len({tuple(r.pieces) for r in encode_pieces(rows, path).collect()}) == 1
 
 
+def test_passages_of_rows_without_id(spark):
+    """They stay whole, but other rows lose what they share with them."""
+    shared = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, f"own {shared} end"), (None, shared), (2, "short text")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.kept_text) for r in remove_repeats(docs).collect()} == {
+        1: (50, "own end"), None: (0, shared), 2: (0, "short text")}
+
+
+def test_splits_are_read_in_many_tasks(spark):
+    splits = file_splits(spark.createDataFrame([("a", 1000), ("b", 0), (None, 5)], "path string, length long"), 10)
+    tasks = splits.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.start, r.end) for r in tasks) == [(i, i + 10) for i in range(0, 1000, 10)]
+    assert len({r.task for r in tasks}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("block_bytes", [2, 6, 64, 1 << 20])
 def test_token_counts(spark, tmp_dir, block_bytes):
     files = {"a": [1, 2, 0, 0, 3, 0], "b": [4] * 30 + [0, 5, 5], "c": []}
