@@ -32,6 +32,8 @@ from enginesense.llm import words as W
 from enginesense.llm.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
+# Texts of about this size share a range of hashes.
+RANGE_BYTES = 64 << 20
 _PACKED = "part int, marks binary, places binary, ids binary, spots binary"
 
 
@@ -106,28 +108,26 @@ def _spots(rows: pa.RecordBatch, name: str, offsets: np.ndarray) -> np.ndarray:
     return column.flatten().to_numpy() + np.repeat(offsets[:-1], lengths)
 
 
-def _extended(rows: pa.RecordBatch, offsets: np.ndarray, valid: np.ndarray, block: int,
-              window: int) -> np.ndarray:
+def _extended(rows: pa.RecordBatch, offsets: np.ndarray, block: int, window: int) -> np.ndarray:
     """Starts of windows that hold no ruled-out block."""
     starts = W.window_starts(offsets, window)
     lone = np.zeros(offsets[-1] + 1, np.int64)
     lone[_spots(rows, "lone_blocks", offsets) + 1] = 1
     before = np.cumsum(lone)
-    clear = before[starts + window - block + 1] == before[starts]
-    return starts[clear & valid[W.text_of(starts, offsets)]]
+    return starts[before[starts + window - block + 1] == before[starts]]
 
 
 def _compare(block: int, window: int, parts: int) -> Callable[[Batches], Batches]:
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             for rows, _, offsets, hashes, ids, valid in _texts(batch):
-                starts = _extended(rows, offsets, valid, block, window)
+                starts = _extended(rows, offsets, block, window)
                 if not len(starts):
                     continue
                 keys, other = (W.window_hashes(hashes, window, step)[starts] for step in W.STEPS)
                 owner = W.text_of(starts, offsets)
                 yield _pack(keys, (other % np.uint64(parts)).astype(np.int32),
-                            np.ones(len(starts), bool), ids[owner], starts - offsets[owner])
+                            valid[owner], ids[owner], starts - offsets[owner])
     return compare
 
 
@@ -136,7 +136,8 @@ def _cut(block: int, window: int) -> Callable[[Batches], Batches]:
         for batch in batches:
             for rows, words, offsets, _, _, valid in _texts(batch):
                 repeated = np.zeros(offsets[-1] + 1, bool)
-                repeated[_extended(rows, offsets, valid, block, window)] = True
+                starts = _extended(rows, offsets, block, window)
+                repeated[starts[valid[W.text_of(starts, offsets)]]] = True
                 repeated[_spots(rows, "lone_windows", offsets)] = False
                 edge = np.zeros(offsets[-1] + 1, np.int64)
                 edge[:-1] = repeated[:-1]
@@ -169,8 +170,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     block = (window + 1) // 2
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Each range of hashes is compared in one piece, so their number follows the size of the texts.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     blocks = scratch.save(_singles(texts.mapInArrow(_probe(block, parts), _PACKED), np.uint32, "lone_blocks"))
     ruled = texts.join(blocks, "id", "left")
     windows = _singles(ruled.mapInArrow(_compare(block, window, parts), _PACKED), np.uint64, "lone_windows")
