@@ -1,16 +1,17 @@
 """Removal of text that a document shares, line by line, with an earlier one.
 
-A block is a run of lines that an earlier document holds just so, one after
-the other, and that has enough words to mean something. Every block is found,
-whichever earlier document holds it, in whatever order and how often.
+Documents are paired through hashes of the lines they share. Each pair is
+aligned with a patience diff, and the aligned blocks go from the later document.
+The earlier ones are compared as they came, so a block can go from many.
 
-Blocks are not compared with each other. Each is covered by its shortest parts
-that still have enough words, at most two per line, and these are looked up by
-hash: a part goes if the first document that has it is an earlier one. So a
-line that a third of all documents share costs one row per document. The first
-document keeps its lines, so no text is lost from the corpus.
+A line that a third of all documents share must not pair them all with each
+other. So each shared line first leads to one partner, the first document that
+holds it. What that alignment leaves, because it came in another order or more
+often, is aligned with the next holders, until a document has nothing shared
+left or no holder is left. Only places of shared lines travel, never texts.
 
-``align`` and ``common_blocks`` compare two texts alone, in order, as a diff.
+Short lines count together: blocks are looked up by their shortest parts that
+have enough words, at most two per line.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enginesense.llm import words as W
@@ -30,16 +32,16 @@ from enginesense.llm.scratch import Scratch
 Batches = Iterator[pa.RecordBatch]
 
 
-def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int], minor: set[int]) -> list[tuple[int, int]]:
+def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int]) -> list[tuple[int, int]]:
     """Longest run of common lines of the box in the same order.
 
     Lines that are unique on both sides fix the order. Where there are none,
-    all common lines do, those in ``minor`` only if there are no others.
+    all common lines do.
     """
     a0, a1, b0, b1 = box
     in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
     common = in_a.keys() & in_b.keys()
-    fixed = {x for x in common - minor if in_a[x] == 1 == in_b[x]} or common - minor or common
+    fixed = {x for x in common if in_a[x] == 1 == in_b[x]} or common
     places: dict[int, list[int]] = {}
     for j in range(b1 - 1, b0 - 1, -1):
         if b[j] in fixed:
@@ -61,11 +63,8 @@ def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int], minor:
     return run[::-1]
 
 
-def align(a: list[int], b: list[int], minor: set[int] = frozenset()) -> list[tuple[int, int]]:
-    """Patience alignment of two lists of line hashes: matched positions, in order.
-
-    Lines in ``minor`` fix the order only where no other lines are common.
-    """
+def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Patience alignment of two lists of line hashes: matched positions, in order."""
     matched: list[tuple[int, int]] = []
     boxes = [(0, len(a), 0, len(b))]
     while boxes:
@@ -78,7 +77,7 @@ def align(a: list[int], b: list[int], minor: set[int] = frozenset()) -> list[tup
             matched.append((a1, b1))
         if a0 < a1 and b0 < b1:
             at = (a0, b0)
-            anchors = _anchors(a, b, (a0, a1, b0, b1), minor)
+            anchors = _anchors(a, b, (a0, a1, b0, b1))
             for i, j in anchors:
                 boxes.append((at[0], i, at[1], j))
                 at = (i + 1, j + 1)
@@ -88,26 +87,6 @@ def align(a: list[int], b: list[int], minor: set[int] = frozenset()) -> list[tup
     return sorted(matched)
 
 
-def common_blocks(a: list[int], b: list[int], sizes: list[int], least: int) -> list[int]:
-    """Positions in ``b`` of aligned blocks with at least ``least`` words.
-
-    A block is a run of matches that are consecutive in both lists; ``sizes``
-    has the words of each line of ``b``.
-    """
-    gone: list[int] = []
-    block: list[int] = []
-    before = None
-    minor = {x for x, n in zip(b, sizes) if n < least}
-    for i, j in [*align(a, b, minor), (-1, -1)]:
-        if before != (i - 1, j - 1):
-            if sum(sizes[k] for k in block) >= least:
-                gone += block
-            block = []
-        block.append(j)
-        before = (i, j)
-    return gone
-
-
 def shortest_runs(sizes: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of runs of lines that reach ``least`` words and are as short as can be.
 
@@ -135,16 +114,102 @@ def _runs(least: int) -> Callable[[Batches], Batches]:
                 lines = [line.strip() for x in split for line in x]
                 sizes = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
                 start, end = shortest_runs(sizes, offsets, least)
+                if not len(start):
+                    continue
                 owner = W.text_of(start, offsets)
-                first = offsets[owner]
+                run = W.run_hashes(W.hash_words(lines), start, end).view(np.int64)
+                order = np.lexsort((start, run, owner))
+                owner, run, start, end = owner[order], run[order], start[order], end[order]
+                new = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(run) != 0)]))
+                places = pa.ListArray.from_arrays(np.append(new, len(run)).astype(np.int32),
+                                                  (start - offsets[owner]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id").take(pa.array(owner)),
-                     pa.array(W.run_hashes(W.hash_words(lines), start, end).view(np.int64)),
-                     pa.array((start - first).astype(np.int32)), pa.array((end - first).astype(np.int32))],
-                    ["id", "run", "start", "end"])
+                    [rows.column("id").take(pa.array(owner[new])), pa.array(run[new]),
+                     pa.array((end - start)[new].astype(np.int32)), places], ["id", "run", "size", "places"])
     return runs
 
 
+def align_with_each(mine: dict[int, tuple[int, list[int]]],
+                    partners: dict[int, dict[int, list[int]]]) -> tuple[list[tuple[int, int]], dict[int, list[int]]]:
+    """Align a text with one partner after the other, each time with what is left of it.
+
+    ``mine`` has the size and places of the text's runs of lines, ``partners``
+    the places of the same runs in other texts. Returns starts and ends of the
+    aligned runs, and the places of the runs that no alignment covers.
+    """
+    left = sorted((place, size, run) for run, (size, places) in mine.items() for place in places)
+    aligned: list[tuple[int, int]] = []
+    covered: set[int] = set()
+    for partner in sorted(partners):
+        theirs = partners[partner]
+        here = [x for x in left if x[2] in theirs]
+        there = sorted((place, mine[run][0], run) for run, places in theirs.items() for place in places)
+        for _, j in align([x[2] for x in there], [x[2] for x in here]):
+            place, size, _ = here[j]
+            aligned.append((place, place + size))
+            covered.update(range(place, place + size))
+        left = [x for x in left if not covered.issuperset(range(x[0], x[0] + x[1]))]
+        if not left:
+            break
+    rest: dict[int, list[int]] = {}
+    for place, _, run in left:
+        rest.setdefault(run, []).append(place)
+    return aligned, rest
+
+
+def _aligner(offered: int) -> Callable[[Batches], Batches]:
+    """Align each text with its partners; a run that had fewer than ``offered`` has no further ones."""
+    def aligner(batches: Batches) -> Batches:
+        for batch in batches:
+            out = []
+            for text, shared in zip(batch.column("id").to_pylist(), batch.column("shared")):
+                mine, partners, last = {}, {}, {}
+                for x in shared.as_py():
+                    mine[x["run"]] = x["size"], x["places"]
+                    partners.setdefault(x["partner"], {})[x["run"]] = x["theirs"]
+                    last.setdefault(x["run"], []).append(x["partner"])
+                aligned, rest = align_with_each(mine, partners)
+                out.append({"id": text, "aligned": [{"start": a, "end": b} for a, b in aligned],
+                            "left": [{"run": run, "size": mine[run][0], "places": places, "after": max(last[run])}
+                                     for run, places in rest.items() if len(last[run]) >= offered]})
+            yield pa.RecordBatch.from_pylist(out, _ALIGNED)
+    return aligner
+
+
+_ALIGNED = pa.schema({
+    "id": pa.int64(),
+    "aligned": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+    "left": pa.list_(pa.struct({"run": pa.int64(), "size": pa.int32(), "places": pa.list_(pa.int32()),
+                                "after": pa.int64()}))})
+
+
+def _alignments(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Aligned runs of each text with earlier ones, as rows of ``id`` and ``aligned``."""
+    holders = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    shared = scratch.save(runs.join(holders.drop("last"), "run"))
+    offers = shared.where("id = first")
+    left = shared.where("id > first").drop("first")
+    offered, done = 1, []
+    while True:
+        offers = offers.select("run", F.col("id").alias("partner"), F.col("places").alias("theirs"))
+        pairs = left.join(offers.hint("merge"), "run").where("partner < id")
+        step = scratch.save(
+            pairs.groupBy("id").agg(F.collect_list(F.struct("run", "size", "places", "partner", "theirs")).alias("shared"))
+            .mapInArrow(_aligner(offered), "id long, aligned array<struct<start:int,end:int>>, "
+                        "left array<struct<run:long,size:int,places:array<int>,after:long>>"))
+        done.append(step.select("id", "aligned"))
+        rest = step.select("id", F.inline("left"))
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        # Twice as many holders each time, so that a line repeated a thousand times takes ten steps.
+        offered = max(8, 2 * offered)
+        after = rest.groupBy("run").agg(F.min("after").alias("after"))
+        place = F.row_number().over(Window.partitionBy("run").orderBy("id"))
+        offers = (shared.join(after, "run").where("id > after")
+                  .withColumn("place", place).where(F.col("place") <= offered))
+        left = rest.drop("after")
+
+
 def _covered(batches: Batches) -> Batches:
     """For each text, which of its lines lie in one of the runs."""
     for batch in batches:
@@ -158,34 +223,37 @@ def _covered(batches: Batches) -> Batches:
 
 def remove_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                         min_words: int = 3) -> DataFrame:
-    """Delete from each text the blocks of lines it shares with an earlier one.
+    """Delete from each text the blocks of lines that align with an earlier one.
 
     The document with the smaller id is the earlier one. Shared lines, and
     blocks of them, count from ``min_words`` words on; white space at a line's
-    ends doesn't matter. A line that comes several times in a text goes each
-    time. All columns come back, with the new text in place of the old, and
-    ``n_lines`` and ``n_removed_lines`` added (replacing input columns of
-    these names).
+    ends doesn't matter. Of two shared lines in swapped order, one alignment
+    takes one; the other stays if no other earlier document holds it. In the
+    same way, a line goes as often as an earlier document has it. All columns
+    come back, with the new text in place of the old, and ``n_lines`` and
+    ``n_removed_lines`` added (replacing input columns of these names).
 
     Texts without a shared line, NULL and empty ones included, are unchanged.
-    Rows with a NULL id are neither changed nor compared. Rows that share an
-    id must be equal and are not compared with each other.
+    Texts of any length are compared whole. Rows with a NULL id are neither
+    changed nor compared. Rows that share an id must be equal and are not
+    compared with each other.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     runs = scratch.save(texts.where("id is not null and text is not null").mapInArrow(
-        _runs(min_words), "id long, run long, start int, end int"))
-    first = (runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .where("first < last").drop("last"))
-    gone = (runs.join(first, "run").where("first < id")
-            .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+        _runs(min_words), "id long, run long, size int, places array<int>"))
+    gone = (_alignments(runs, scratch).where("size(aligned) > 0")
+            .groupBy("id").agg(F.flatten(F.collect_list("aligned")).alias("runs"))
             .mapInArrow(_covered, "id long, gone array<boolean>"))
-    gone = scratch.save(gone.select(F.col("id").alias("_id"), F.col("gone").alias("_gone")))
+    # Longer than any column of the input, so that the names can't clash.
+    own = "_" * max(map(len, docs.columns))
+    key, mark = f"{own}id", f"{own}gone"
+    gone = scratch.save(gone.select(F.col("id").alias(key), F.col("gone").alias(mark)))
     lines = F.split(F.col(text_col), "\n")
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "\n")
+    left = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get(mark, i), F.lit(False))), "\n")
     # The changed documents grow with the corpus, so they are merged at every size, never broadcast.
-    return (docs.hint("merge").join(gone, F.col(id_col).cast("long") == F.col("_id"), "left")
-            .withColumns({text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left),
+    return (docs.hint("merge").join(gone, F.col(id_col).cast("long") == F.col(key), "left")
+            .withColumns({text_col: F.when(F.col(mark).isNull(), F.col(text_col)).otherwise(left),
                           "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
-                          "n_removed_lines": F.coalesce(F.size(F.filter("_gone", lambda g: g)), F.lit(0))})
-            .drop("_id", "_gone"))
+                          "n_removed_lines": F.coalesce(F.size(F.filter(mark, lambda g: g)), F.lit(0))})
+            .drop(key, mark))
