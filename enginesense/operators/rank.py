@@ -41,3 +41,25 @@ def with_positions(df: DataFrame, order: list[Column | str],
             .withColumn(position_col,
                         (F.col("_offset") + F.col("_mono") - F.col("_first")).cast("long"))
             .drop("_part", "_mono", "_first", "_offset"))
+
+
+def with_running_totals(df: DataFrame, group: list[str], order: str, amounts: list[str]) -> DataFrame:
+    """Add ``upto_<amount>``: the sum of each amount over the group's rows up to this one.
+
+    ``order`` must be unique within a group. A group may hold most of the
+    table: rows are range-partitioned in order, summed up per partition, and
+    each partition starts from the totals of the ones before it. The result is
+    backed by a reliable checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(*group, order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and group in it; groups lie side by side, so that is about a row per partition.
+    starts = (tagged.groupBy(*group, "_part").agg(*[F.sum(a).alias(a) for a in amounts])
+              .select(*group, "_part", *[F.coalesce(F.sum(a).over(before), F.lit(0)).alias(f"_{a}") for a in amounts]))
+    here = Window.partitionBy(*group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.select("*", *[F.sum(a).over(here).alias(f"upto_{a}") for a in amounts])
+            .join(starts, [*group, "_part"])
+            .withColumns({f"upto_{a}": F.col(f"upto_{a}") + F.col(f"_{a}") for a in amounts})
+            .drop("_part", *[f"_{a}" for a in amounts]))
