@@ -31,6 +31,9 @@ from enginesense.llm.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 
+# A third of all texts may share a line, so its rows are joined in so many tasks.
+SPREAD = 8
+
 
 def _anchors(a: list[int], b: list[int], box: tuple[int, int, int, int]) -> list[tuple[int, int]]:
     """Longest run of common lines of the box in the same order.
@@ -183,16 +186,23 @@ _ALIGNED = pa.schema({
                                 "after": pa.int64()}))})
 
 
+def _join_runs(rows: DataFrame, by_run: DataFrame) -> DataFrame:
+    """Join on the run, with the rows of each one spread by their text."""
+    copies = by_run.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")
+    return rows.withColumn("part", part).join(copies.hint("merge"), ["run", "part"]).drop("part")
+
+
 def _alignments(runs: DataFrame, scratch: Scratch) -> DataFrame:
     """Aligned runs of each text with earlier ones, as rows of ``id`` and ``aligned``."""
     holders = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = scratch.save(runs.join(holders.drop("last"), "run"))
+    shared = scratch.save(_join_runs(runs, holders.drop("last")))
     offers = shared.where("id = first")
     left = shared.where("id > first").drop("first")
     offered, done = 1, []
     while True:
         offers = offers.select("run", F.col("id").alias("partner"), F.col("places").alias("theirs"))
-        pairs = left.join(offers.hint("merge"), "run").where("partner < id")
+        pairs = _join_runs(left, offers).where("partner < id")
         step = scratch.save(
             pairs.groupBy("id").agg(F.collect_list(F.struct("run", "size", "places", "partner", "theirs")).alias("shared"))
             .mapInArrow(_aligner(offered), "id long, aligned array<struct<start:int,end:int>>, "
@@ -205,7 +215,7 @@ def _alignments(runs: DataFrame, scratch: Scratch) -> DataFrame:
         offered = max(8, 2 * offered)
         after = rest.groupBy("run").agg(F.min("after").alias("after"))
         place = F.row_number().over(Window.partitionBy("run").orderBy("id"))
-        offers = (shared.join(after, "run").where("id > after")
+        offers = (_join_runs(shared, after).where("id > after")
                   .withColumn("place", place).where(F.col("place") <= offered))
         left = rest.drop("after")
 
