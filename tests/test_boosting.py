@@ -1,6 +1,7 @@
 """Boosted stumps against a direct NumPy implementation of the same rules."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from enginesense.operators.models.boosting import (
     candidate_thresholds,
     tune_boosted_stumps,
 )
+from enginesense.session import checkpoint_dir
 
 
 def numpy_samme(x: np.ndarray, y: np.ndarray, rounds: int, rate: float):
@@ -136,3 +138,12 @@ def test_thresholds_part_the_rows_evenly(spark):
     x, y, z, n = candidate_thresholds(df, ["x", "y", "z", "n"], max_bins=10)
     assert x == pytest.approx([1000 * i for i in range(1, 10)], abs=2)
     assert (y, z, n) == ([0.0, 1.0, 2.0], [1.0], [])
+
+
+def test_rounds_write_no_rows(small_table, spark):
+    """Weights come from the stumps so far, so long training stores no copies of the table."""
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    df = small_table[0]
+    assert len(BoostedStumps(featureCols=["a", "b", "c"], labelCol="y", numRounds=12, learningRate=0.5).fit(df).stumps()) == 12
+    assert folder.exists() and set(folder.rglob("*")) == before
