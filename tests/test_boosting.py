@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from enginesense.operators.models.boosting import (
     BoostedStumps,
     BoostedStumpsModel,
+    Stump,
+    _steps,
     candidate_thresholds,
     tune_boosted_stumps,
 )
@@ -147,3 +149,14 @@ def test_rounds_write_no_rows(small_table, spark):
     df = small_table[0]
     assert len(BoostedStumps(featureCols=["a", "b", "c"], labelCol="y", numRounds=12, learningRate=0.5).fit(df).stumps()) == 12
     assert folder.exists() and set(folder.rglob("*")) == before
+
+
+def test_score_as_steps_equals_the_votes():
+    """A score is a sum of one step function per feature, also for missing and extreme values."""
+    stumps = [Stump(0, 2.0, 0, 1, 0.7), Stump(1, 5.0, 1, 0, 0.4), Stump(0, 3.0, 1, 0, 0.2), Stump(0, -math.inf, 0, 1, 0.1)]
+    x = np.array([[1.0, 5.0], [2.0, 4.9], [3.0, 9.0], [np.nan, np.nan], [-math.inf, math.inf]])
+    for stumps_so_far in (stumps, stumps[:2], []):
+        steps = _steps([stumps_so_far, stumps[:1]], 2)
+        found = sum(votes[np.searchsorted(cuts, x[:, f], side="right")] for f, (cuts, votes) in enumerate(steps))
+        assert found[:, 0] == pytest.approx(numpy_score(x, [(s.feature, s.threshold, s.left, s.right, s.alpha)
+                                                             for s in stumps_so_far]))
