@@ -38,6 +38,8 @@ Shorten = Callable[[bytes], str]
 SLICE_BYTES = 1 << 18
 # A block of documents has about this many different links.
 BLOCK_LINKS = 1 << 20
+# Parquet holds a row group in memory to write it, and so does Spark to read it.
+ONE_BY_ONE = {"parquet.block.row.count.limit": "1"}
 # How byte-level vocabularies cut a text before they merge bytes.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -196,7 +198,8 @@ def _aligner(first_path: str, second_path: str) -> _Aligner:
 _KEPT = ("id", "n_a", "n_b", "n_groups", "groups")
 
 
-def _blocks(first_path: str, second_path: str, shorten: Shorten | None) -> Callable[[Batches], Batches]:
+def _blocks(first_path: str, second_path: str, shorten: Shorten | None,
+            block_links: int) -> Callable[[Batches], Batches]:
     """Make blocks: one row with all documents, their linked pairs and the list of pairs."""
     def block_of(parts: list[tuple[pa.StructArray, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
         first = np.cumsum([0, *(len(docs) for docs, _ in parts)])
@@ -221,7 +224,7 @@ def _blocks(first_path: str, second_path: str, shorten: Shorten | None) -> Calla
                     [rows.column("id"), *map(pa.array, counts), pa.array(groups, pa.string())], _KEPT)
                 parts.append((docs, _totals(*links)))
                 size += len(parts[-1][1][0])
-                if size >= BLOCK_LINKS:
+                if size >= block_links:
                     yield block_of(parts)
                     parts, size = [], 0
         if parts:
@@ -229,27 +232,25 @@ def _blocks(first_path: str, second_path: str, shorten: Shorten | None) -> Calla
     return blocks
 
 
-def _summed(batches: Batches) -> Batches:
-    """Each document's sums over its links, from the frequencies joined to its block."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            row = batch.slice(k, 1)
-            docs, n_pairs, at, links, known = (
-                row.column(c).flatten() for c in ("docs", "n_pairs", "pair_at", "links", "known"))
-            place, count, best = (known.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "best"))
-            of_pair = np.zeros((2, len(place)), np.int64)
-            of_pair[:, place] = count, best
-            at, links = at.to_numpy(), links.to_numpy()
-            total = np.zeros((3, len(links) + 1), np.int64)
-            np.cumsum([links, links * of_pair[1, at], links * of_pair[0, at]], axis=1, out=total[:, 1:])
-            ends = np.concatenate([[0], np.cumsum(n_pairs.to_numpy())])
-            yield pa.RecordBatch.from_arrays(
-                [*(docs.field(c) for c in _KEPT), *(pa.array(t) for t in total[:, ends[1:]] - total[:, ends[:-1]])],
-                [*_KEPT, "n_links", "n_best", "count_sum"])
+def _summed(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Each document's sums over its links, from a block and the frequencies of its pairs."""
+    docs, n_pairs, at, links = (
+        block.column(c).combine_chunks().flatten() for c in ("docs", "n_pairs", "pair_at", "links"))
+    place, count, best = (known.column(c).to_numpy() for c in ("place", "count", "best"))
+    of_pair = np.zeros((2, len(place)), np.int64)
+    of_pair[:, place] = count, best
+    at, links = at.to_numpy(), links.to_numpy()
+    total = np.zeros((3, len(links) + 1), np.int64)
+    np.cumsum([links, links * of_pair[1, at], links * of_pair[0, at]], axis=1, out=total[:, 1:])
+    ends = np.concatenate([[0], np.cumsum(n_pairs.to_numpy())])
+    return pa.Table.from_arrays(
+        [*(docs.field(c) for c in _KEPT), *(pa.array(t) for t in total[:, ends[1:]] - total[:, ends[:-1]])],
+        [*_KEPT, "n_links", "n_best", "count_sum"])
 
 
 def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id",
-                 text_col: str = "text", *, shorten: Shorten | None = None) -> DataFrame:
+                 text_col: str = "text", *, shorten: Shorten | None = None,
+                 block_links: int = BLOCK_LINKS) -> DataFrame:
     """Group and link the tokens of two tokenizers where they stand for the same bytes.
 
     A file that ends in ``.json`` is a byte-level BPE for ``tokenizers``, any
@@ -272,10 +273,10 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str
     id_type = dict(docs.dtypes)[id_col]
     blocks = scratch.save(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(_blocks(first_path, second_path, shorten),
+        .mapInArrow(_blocks(first_path, second_path, shorten, block_links),
                     f"docs array<struct<id: {id_type}, n_a: long, n_b: long, n_groups: long, groups: string>>, "
                     "n_pairs array<int>, pair_at array<int>, links array<long>, pairs array<long>, n_docs array<int>")
-        .withColumn("block", F.expr("uuid()")))
+        .withColumn("block", F.expr("uuid()")), **ONE_BY_ONE)
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("place", "p")).select(
         "block", "place", F.col("p.pairs").alias("pair"), F.col("p.n_docs").alias("n"))
     counts = listed.groupBy("pair").agg(F.sum("n").alias("count"))
@@ -283,11 +284,10 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str
     most = counts.groupBy(first_id.alias("first_id")).agg(F.max("count").alias("most"))
     counts = counts.withColumn("first_id", first_id).join(most, "first_id").select(
         "pair", "count", (F.col("count") == F.col("most")).cast("int").alias("best"))
-    known = (listed.drop("n").hint("merge").join(counts, "pair").groupBy("block")
-             .agg(F.collect_list(F.struct("place", "count", "best")).alias("known")))
-    return (blocks.drop("pairs", "n_docs").hint("merge").join(known, "block", "left")
-            .withColumn("known", F.coalesce("known", F.array().cast("array<struct<place:int,count:long,best:int>>")))
-            .select("docs", "n_pairs", "pair_at", "links", "known")
-            .mapInArrow(_summed, f"id {id_type}, n_a long, n_b long, n_groups long, groups string, n_links long, "
-                                 "n_best long, count_sum long")
+    known = listed.drop("n").hint("merge").join(counts, "pair").select(
+        F.col("block").alias("of_block"), "place", "count", "best")
+    # Cogrouped, a task holds one block at a time, however many it gets.
+    return (blocks.drop("pairs", "n_docs").groupBy("block").cogroup(known.groupBy("of_block"))
+            .applyInArrow(_summed, f"id {id_type}, n_a long, n_b long, n_groups long, groups string, n_links long, "
+                                   "n_best long, count_sum long")
             .withColumnRenamed("id", id_col))

@@ -20,9 +20,9 @@ class Scratch:
         self.base = work_dir(spark, purpose)
         self._made: list[str] = []
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, **options: str) -> DataFrame:
         path = f"{self.base}/{len(self._made)}"
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

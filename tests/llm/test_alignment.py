@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,6 +58,18 @@ def test_alignment(spark, paths):
     assert not groups[9] and groups[4]
 
 
+def test_blocks_are_held_one_by_one(spark, paths, tmp_dir, monkeypatch):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS * 60)], SCHEMA)
+    columns = ["doc_id", "n_links", "n_best", "count_sum"]
+    whole = sorted(align_tokens(docs.coalesce(1), *paths).select(*columns).collect())
+    monkeypatch.setattr("enginesense.llm.scratch.work_dir", lambda *_: tmp_dir)
+    blocks = align_tokens(docs.repartition(8, "doc_id").coalesce(1), *paths, block_links=1)
+    assert sorted(blocks.select(*columns).collect()) == whole
+    groups = [f.metadata.row_group(k).num_rows for f in map(pq.ParquetFile, glob.glob(f"{tmp_dir}/0/*.parquet"))
+              for k in range(f.num_row_groups)]
+    assert len(groups) > 1 and set(groups) == {1}
+
+
 def test_no_rows(spark, paths):
     assert align_tokens(spark.createDataFrame([], SCHEMA), *paths).count() == 0
     nothing = align_tokens(spark.createDataFrame([(1, None, None)], SCHEMA), *paths, shorten=lambda g: "short")
