@@ -160,3 +160,13 @@ def test_score_as_steps_equals_the_votes():
         found = sum(votes[np.searchsorted(cuts, x[:, f], side="right")] for f, (cuts, votes) in enumerate(steps))
         assert found[:, 0] == pytest.approx(numpy_score(x, [(s.feature, s.threshold, s.left, s.right, s.alpha)
                                                              for s in stumps_so_far]))
+
+
+def test_a_round_is_one_job(spark, small_table):
+    def jobs(rounds: int) -> int:
+        group = f"rounds-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        BoostedStumps(featureCols=["a", "b", "c"], labelCol="y", numRounds=rounds, learningRate=0.5).fit(small_table[0])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    first = jobs(3)
+    assert first > 3 and jobs(7) == first + 4
