@@ -10,6 +10,7 @@ from enginesense.operators.models.catalog import FORESTS
 from enginesense.operators.models.forests import (
     Forest,
     ForestClassifier,
+    _cuts_below,
     grow_forests,
     grow_tree,
     hashed,
@@ -56,6 +57,18 @@ def test_large_nodes_are_split_in_spark(rows, family):
         assert {i: s[0] for i, s in parted.items()} == pytest.approx({i: s[0] for i, s in whole.items()})
 
 
+def test_cuts_below_a_value(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for low, high in [(0.0, 1.0), (-3.7, 0.1), (1e9, 1e9 + 1e-6), (0.1, 0.1 + 1e-16 * 3)]:
+        for cuts in ([low + (high - low) * i / 64 for i in range(1, 64)], [low + 0.9 * (high - low)]):
+            for value in [low, high, *cuts, *draw.uniform(low, high, 50)]:
+                rows.append((low, high, cuts, float(value), sum(bool(c < value) for c in cuts)))
+    got = spark.createDataFrame(rows, "from double, to double, cuts array<double>, value double, want int").select(
+        _cuts_below(F.col("value")).alias("got"), "want").collect()
+    assert [r.got for r in got] == [r.want for r in got]
+
+
 @pytest.mark.parametrize("how", [Forest(trees=12), Forest("random", 12, bootstrap=False)])
 def test_limits_and_sizes_are_cuts_of_one_forest(rows, how):
     stops, sizes = ((None, 2), (2, 2), (None, 30)), (3, 12)
