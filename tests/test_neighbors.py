@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from enginesense.operators.models.neighbors import knn_vote
+from enginesense.operators.models.neighbors import cut_space, knn_vote
 
 
 def brute_force(train_x, train_y, train_id, query, k):
@@ -59,3 +59,16 @@ def test_approximate_vote_mostly_agrees(tables):
            for r in knn_vote(train, test, ["a", "b", "c"], "k", "y", 5, exact=False).collect()}
     agree = sum(got[i] == brute_force(x, y, ids, q, 5)[1] for i, q in enumerate(test_x))
     assert agree >= 0.9 * len(test_x)
+
+
+def test_a_query_goes_to_few_of_the_regions():
+    x = np.random.default_rng(3).random((20_000, 6))
+    regions, members = cut_space(x, 400)
+    assert sorted(np.concatenate(list(members.values()))) == list(range(len(x)))
+    queries = x[:200]
+    kth = np.sort(((queries[:, None] - x) ** 2).sum(axis=2), axis=1)[:, 4] ** 0.5
+    reached = {(i, cell) for cell, rows in regions.reached(queries, kth) for i in rows}
+    near = ((queries[:, None] - x) ** 2).sum(axis=2) <= kth[:, None] ** 2
+    home = regions.find(x)
+    assert {(i, home[j]) for i, j in zip(*np.nonzero(near))} <= reached
+    assert len(reached) < 16 * len(queries)
