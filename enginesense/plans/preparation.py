@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enginesense.functions.columns import decode_label, parse_number
+from enginesense.functions.columns import decode_label, parse_number, strip_white_space
 from enginesense.operators.distributions import box_stats
 from enginesense.operators.prep import (
     BoxCox,
@@ -317,19 +317,18 @@ def parse_requests(requests: DataFrame, cols: list[str] | None = None) -> DataFr
     parsed value is NULL. The projection is narrow, so it suits streams too.
     """
     cols = list(cols or FEATURES)
-    parsed = [parse_number(c) for c in cols]
-    states = [s for _, s in parsed]
-    any_missing = F.lit(False)
-    any_invalid = F.lit(False)
-    for s in states:
-        any_missing = any_missing | (s == "missing")
-        any_invalid = any_invalid | (s == "invalid")
-    status = (F.when(any_missing, F.lit("missing")).when(any_invalid, F.lit("invalid"))
-              .otherwise(F.lit("ok")))
     others = [c for c in requests.columns if c not in cols]
-    return requests.select(*others, status.alias("status"), *[
-        F.when(status == "ok", v).otherwise(F.lit(None).cast("double")).alias(c)
-        for c, (v, _) in zip(cols, parsed)])
+    # One step each, since later steps use every earlier result several times.
+    stripped = requests.select(*others, *[
+        F.struct(F.col(c).alias("raw"), strip_white_space(c).alias("text")).alias(c) for c in cols])
+    parsed = {c: parse_number(F.col(c)["raw"], F.col(c)["text"]) for c in cols}
+    numbers = stripped.select(*others, *[
+        F.struct(value.alias("value"), state.alias("state")).alias(c) for c, (value, state) in parsed.items()])
+    states = F.array(*[F.col(c)["state"] for c in cols])
+    status = (F.when(F.array_contains(states, "missing"), "missing")
+              .when(F.array_contains(states, "invalid"), "invalid").otherwise("ok"))
+    return numbers.select(*others, status.alias("status"), *[
+        F.when(status == "ok", F.col(c)["value"]).alias(c) for c in cols])
 
 
 def parse_score_requests(spark: SparkSession, folder: str) -> DataFrame:

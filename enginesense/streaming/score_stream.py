@@ -56,8 +56,12 @@ def start_request_scoring(spark: SparkSession, source: str, output: str, checkpo
 
 def run_request_scoring(spark: SparkSession, source: str, output: str, checkpoint: str,
                         model: PipelineModel, schema: StructType) -> DataFrame:
-    """Process every request file available now, then return the output table."""
-    query = start_request_scoring(spark, source, output, checkpoint, model, schema)
+    """Process every request file available now, then return the output table.
+
+    A batch takes as many files as there are cores, so that all of them work.
+    """
+    query = start_request_scoring(spark, source, output, checkpoint, model, schema,
+                                  files_per_trigger=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

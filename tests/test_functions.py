@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from enginesense.functions.columns import decode_label, nan_to_null, normal_quantile, parse_number
+from enginesense.plans.preparation import parse_requests
+from enginesense.schema import FEATURES
 
 # Typed text as a form would deliver it, with the expected parse state and value.
 CASES = [
@@ -30,6 +32,17 @@ def test_parse_number(spark):
         assert got[i] == (want_state, want_value), (text, got[i])
 
 
+def test_requests_are_parsed_once(spark):
+    """A typed field is stripped once, however often its number and state are used."""
+    texts = [(i, *[s] * 6) for i, (s, _, _) in enumerate(CASES)]
+    df = spark.createDataFrame(texts, ["i", *FEATURES]).where("i >= 0")
+    parsed = parse_requests(df)
+    assert {r["i"]: (r["status"], r[FEATURES[-1]]) for r in parsed.collect()} == {
+        i: (state, value) for i, (_, state, value) in enumerate(CASES)}
+    plan = parsed._jdf.queryExecution().optimizedPlan().treeString()
+    assert plan.count("regexp_replace") == len(FEATURES)
+
+
 def test_decode_label(spark):
     df = spark.createDataFrame([(1,), (0,), (2,), (None,)], "y int")
     got = [r[0] for r in df.select(decode_label("y")).collect()]

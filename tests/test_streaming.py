@@ -54,3 +54,13 @@ def test_stream_equals_batch_after_restart(spark, small, tmp_dir):
     assert 0 < after_first < len(want)
     assert got == want
     assert result.select("request_id").distinct().count() == result.count()
+
+
+def test_a_batch_takes_several_files(spark, small, tmp_dir):
+    model = _model(spark, small)
+    requests = read_table(spark, small, "score_requests")
+    source, checkpoint = os.path.join(tmp_dir, "incoming"), os.path.join(tmp_dir, "checkpoint")
+    requests.repartition(4).write.parquet(source)
+    result = run_request_scoring(spark, source, os.path.join(tmp_dir, "scored"), checkpoint, model, requests.schema)
+    assert result.count() == distinct_requests(requests).count()
+    assert [f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()] == ["0"]
