@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from enginesense.operators.models.boosting import (
     BoostedStumps,
     BoostedStumpsModel,
     Stump,
+    _blocks,
     _steps,
+    _weigher,
     candidate_thresholds,
     tune_boosted_stumps,
 )
@@ -170,3 +173,19 @@ def test_a_round_is_one_job(spark, small_table):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
     first = jobs(3)
     assert first > 3 and jobs(7) == first + 4
+
+
+def test_rows_are_weighed_only_for_models_they_train():
+    """Rows lie in blocks with others of the same models, and finished models cost nothing."""
+    n = 50_000
+    fold, y, x = np.arange(n) % 3, np.arange(n) % 2, np.arange(n) % 7.0
+    members = [fold != 0, fold != 1, np.ones(n, bool)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c[i:i + 10_000]) for c in (y, *members, x)], list("yabcx"))
+               for i in range(0, n, 10_000)]
+    blocks = [(cells.as_py(), models.as_py()) for b in _blocks([[1.0, 4.0]], 3, 4)(batches) for cells, models in zip(*b.columns)]
+    assert {models for _, models in blocks} == {bytes([0, 1, 1]), bytes([1, 0, 1]), bytes([1, 1, 1])}
+    assert sum(len(cells) for cells, _ in blocks) == 2 * n
+    sums, = _weigher(np.zeros((3, 1, 8)), {0, 2})(iter(blocks))
+    cell = 2 * np.searchsorted([1.0, 4.0], x, side="right") + y
+    assert (sums[0, 0] == np.bincount(cell[members[0]], minlength=8)).all() and not sums[1].any()
+    assert (sums[2, 0] == np.bincount(cell, minlength=8)).all()
